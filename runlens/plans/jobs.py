@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.operators import compare as cmp
 from runlens.operators import harvest as hv
 from runlens.plans.runtime import fresh_folder
-from runlens.sources.tables import read_history, read_table
+from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_table
 
 # Harvest defaults: a 60-day lookback ending at the export time of the history.
 HARVEST_AS_OF = "2024-06-01 00:00:00"
@@ -59,3 +60,116 @@ def eligible_history(spark: SparkSession, root: str) -> DataFrame:
     """Eligible SQL history of cube 'Store Sales', one row per query with plan and result."""
     return hv.eligible_history(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS, min_length=1,
                                language="sql", cube="Store Sales")
+
+
+# --- run comparison ----------------------------------------------------------------------------
+
+def _archive(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, root, n) for n in names]
+
+
+def failed_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Failed SQL executions of the baseline and candidate runs."""
+    (h,) = _archive(spark, root, "sql_headers")
+    return cmp.failed_queries(h, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def status_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Result-row pairs of the two SQL runs whose status differs or that one run lacks."""
+    (d,) = _archive(spark, root, "sql_details")
+    return cmp.status_diff(cmp.select_runs(d, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+
+
+def status_diff_collapsed(spark: SparkSession, root: str) -> DataFrame:
+    """SQL status differences folded into distinct pairs with a pair count."""
+    (d,) = _archive(spark, root, "sql_details")
+    return cmp.status_diff_collapsed(cmp.select_runs(d, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+
+
+def status_diff_xmla(spark: SparkSession, root: str) -> DataFrame:
+    """XMLA execution pairs of the two runs whose status differs or that one run lacks."""
+    (h,) = _archive(spark, root, "xmla_headers")
+    return cmp.status_diff(cmp.select_runs(h, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+
+
+def count_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Logged query counts per run and model in each of the four archive tables."""
+    tables = dict(zip(ARCHIVE_TABLES, _archive(spark, root, *ARCHIVE_TABLES)))
+    return cmp.count_parity(tables, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def count_parity_per_model(spark: SparkSession, root: str) -> DataFrame:
+    """Logged query counts of the two runs side by side, model by model, in each archive table."""
+    tables = dict(zip(ARCHIVE_TABLES, _archive(spark, root, *ARCHIVE_TABLES)))
+    return cmp.count_parity_per_model(tables, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def row_diff(spark: SparkSession, root: str) -> DataFrame:
+    """SQL result rows of either run whose row hash the other run never produced."""
+    (d,) = _archive(spark, root, "sql_details")
+    return cmp.row_diff(d, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def row_diff_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Per query and row hash, the two runs' occurrence counts where they differ."""
+    (d,) = _archive(spark, root, "sql_details")
+    return cmp.row_diff_strict(d, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def is_redacted(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the baseline run's XMLA responses are redacted."""
+    (r,) = _archive(spark, root, "xmla_responses")
+    return cmp.is_redacted(r, BASELINE_RUN)
+
+
+def response_diff(spark: SparkSession, root: str) -> DataFrame:
+    """XMLA responses of either run whose fingerprint the other run never produced."""
+    (r,) = _archive(spark, root, "xmla_responses")
+    return cmp.response_diff(r, BASELINE_RUN, CANDIDATE_RUN)
+
+
+def join_headers_details(spark: SparkSession, root: str) -> DataFrame:
+    """The joined SQL archive view: headers with their result rows, executions without rows kept."""
+    h, d = _archive(spark, root, "sql_headers", "sql_details")
+    return cmp.join_headers_details(h, d)
+
+
+def latest_execution(spark: SparkSession, root: str) -> DataFrame:
+    """Newest execution of each query per test, model and load level in the baseline run."""
+    (h,) = _archive(spark, root, "sql_headers")
+    return cmp.latest_execution(h, BASELINE_RUN)
+
+
+def latency_diff_latest(spark: SparkSession, root: str) -> DataFrame:
+    """SQL latency changes of at least the threshold between the latest executions of the two runs."""
+    (h,) = _archive(spark, root, "sql_headers")
+    return cmp.latency_diff_latest(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+
+
+def latency_diff_latest_match_load(spark: SparkSession, root: str) -> DataFrame:
+    """As latency_diff_latest, pairing each query only at the same load level."""
+    (h,) = _archive(spark, root, "sql_headers")
+    return cmp.latency_diff_latest(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD, match_load=True)
+
+
+def latency_diff_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """XMLA latency changes of at least the threshold per query and simulated user."""
+    (h,) = _archive(spark, root, "xmla_headers")
+    return cmp.latency_diff_by_session(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+
+
+def top_latency_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest SQL latency changes between the two runs."""
+    return cmp.top_latency_changes(latency_diff_latest(spark, root), 10)
+
+
+def compare_sql_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-row SQL regression verdict for the baseline and candidate runs."""
+    h, d = _archive(spark, root, "sql_headers", "sql_details")
+    return cmp.compare_sql_runs(h, d, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+
+
+def compare_xmla_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-row XMLA regression verdict for the baseline and candidate runs."""
+    h, r = _archive(spark, root, "xmla_headers", "xmla_responses")
+    return cmp.compare_xmla_runs(h, r, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
