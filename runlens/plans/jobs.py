@@ -13,10 +13,14 @@ each run in a fresh folder, and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators import compare as cmp
+from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
+from runlens.operators import redact, stats
 from runlens.plans.runtime import fresh_folder
+from runlens.sources import archive, logs
 from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_table
 
 # Harvest defaults: a 60-day lookback ending at the export time of the history.
@@ -173,3 +177,152 @@ def compare_xmla_runs(spark: SparkSession, root: str) -> DataFrame:
     """Seven-row XMLA regression verdict for the baseline and candidate runs."""
     h, r = _archive(spark, root, "xmla_headers", "xmla_responses")
     return cmp.compare_xmla_runs(h, r, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+
+
+# --- run logs --------------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_log_lines")
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return logs.parse_run_log(_lines(spark, root))
+
+
+def parse_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every run-log line, with a parse_error flag."""
+    return _parsed(spark, root)
+
+
+def extract_run_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Run ids each log file mentions, in first-seen order."""
+    return logs.extract_run_ids(_lines(spark, root))
+
+
+def quarantine_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines that cannot be parsed, with file and line number."""
+    return logs.quarantine_log_lines(_lines(spark, root))
+
+
+def sql_log_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One SQL header per logged execution."""
+    return logs.sql_log_headers(_parsed(spark, root))
+
+
+def sql_log_details(spark: SparkSession, root: str) -> DataFrame:
+    """One SQL result row per logged (execution, row number), raw text decoded."""
+    return logs.sql_log_details(_parsed(spark, root))
+
+
+def xmla_log_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One XMLA header per logged execution."""
+    return logs.xmla_log_headers(_parsed(spark, root))
+
+
+def xmla_log_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One XMLA response per logged execution, envelope decoded."""
+    return logs.xmla_log_responses(_parsed(spark, root))
+
+
+def count_parity_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Query names per run and model among the logged SQL lines of the two logged runs."""
+    return logs.count_parity_logs(_parsed(spark, root), LOGGED_RUN_A, LOGGED_RUN_B)
+
+
+def redact_result_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Logged SQL result rows after the per-model redaction policy."""
+    d = logs.sql_log_details(_parsed(spark, root))
+    return redact.redact_result_rows(d, read_table(spark, root, "redaction_policy")).select(
+        "run_id", "execution_id", "rownumber", "model", "row_hash", "row_text")
+
+
+def redact_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Logged XMLA responses after the per-model redaction policy."""
+    r = logs.xmla_log_responses(_parsed(spark, root))
+    return redact.redact_responses(r, read_table(spark, root, "redaction_policy")).select(
+        "run_id", "execution_id", "model", "response_hash", "soap_body_hash", "response_text")
+
+
+def fingerprint_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Response hashes recomputed from the logged envelopes and checked against the logged values."""
+    return fp.fingerprint_responses(logs.xmla_log_responses(_parsed(spark, root)))
+
+
+def fingerprint_rows(spark: SparkSession, root: str) -> DataFrame:
+    """A SHA-256 fingerprint of every customer row, equal exactly when the values are."""
+    c = read_table(spark, root, "customer")
+    cols = ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+    return fp.fingerprint_rows(c, cols).select("c_custkey", "row_hash")
+
+
+def merge_archive_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Archived SQL headers with every run found in the logs replaced by its logged headers."""
+    fresh = logs.sql_log_headers(_parsed(spark, root))
+    return archive.merge_runs(read_table(spark, root, "sql_headers"), fresh)
+
+
+def _load_protocol(spark: SparkSession, root: str, protocol: str, archive_root: str) -> DataFrame:
+    names = archive.PROTOCOL_TABLES[protocol]
+    archive.seed_archive(spark, archive_root, {n: read_table(spark, root, n) for n in names})
+    return archive.load_logs(spark, _lines(spark, root), read_table(spark, root, "redaction_policy"),
+                             archive_root, protocol)
+
+
+def archive_sql_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load the SQL run logs into a run archive seeded from the archived tables; rows stored per run."""
+    return _load_protocol(spark, root, "sql", fresh_folder(spark, "archive"))
+
+
+def archive_xmla_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load the XMLA run logs into a run archive seeded from the archived tables; rows stored per run."""
+    return _load_protocol(spark, root, "xmla", fresh_folder(spark, "archive"))
+
+
+def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the SQL logs, then the seven-check verdict for the two logged runs."""
+    archive_root = fresh_folder(spark, "archive")
+    _load_protocol(spark, root, "sql", archive_root).collect()  # a handful of (table, run) counts
+    h = archive.read_archive(spark, archive_root, "sql_headers")
+    d = archive.read_archive(spark, archive_root, "sql_details")
+    parity_logs = logs.count_parity_logs(_parsed(spark, root), LOGGED_RUN_A, LOGGED_RUN_B)
+    extra = cmp.check("count_parity_logs", parity_logs.agg(
+        F.when(F.bool_and("table_passed"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("violations")))
+    return cmp.compare_sql_runs(h, d, LOGGED_RUN_A, LOGGED_RUN_B, LATENCY_THRESHOLD, extra_checks=[extra])
+
+
+# --- run statistics ------------------------------------------------------------------------------
+
+def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank response-time statistics per query and per run."""
+    return stats.latency_percentiles(read_table(spark, root, "sql_headers"))
+
+
+def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Response-time statistics with approximate percentiles, for very large archives."""
+    return stats.latency_percentiles(read_table(spark, root, "sql_headers"), exact=False)
+
+
+def latency_by_load_level(spark: SparkSession, root: str) -> DataFrame:
+    """Response-time statistics per run and load level."""
+    return stats.latency_by_load_level(read_table(spark, root, "sql_headers"))
+
+
+def latency_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Executions per run in the response-time bands of the report."""
+    return stats.latency_bands(read_table(spark, root, "sql_headers"))
+
+
+def run_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Request rate and latency over each run in at most 1000 buckets."""
+    return stats.run_timeline(read_table(spark, root, "sql_headers"))
+
+
+def observed_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Queries in flight over time in each run, with the running peak."""
+    return stats.observed_concurrency(read_table(spark, root, "sql_headers"))
+
+
+def archived_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs held in the archive per protocol, with executions, failures, models, tests and time span."""
+    return stats.archived_runs({"sql": read_table(spark, root, "sql_headers"),
+                                "xmla": read_table(spark, root, "xmla_headers")})
