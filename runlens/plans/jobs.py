@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import compare as cmp
+from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
 from runlens.operators import redact, stats
 from runlens.plans.runtime import fresh_folder
 from runlens.sources import archive, logs
-from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_table
+from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table
 
 # Harvest defaults: a 60-day lookback ending at the export time of the history.
 HARVEST_AS_OF = "2024-06-01 00:00:00"
@@ -326,3 +327,90 @@ def archived_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs held in the archive per protocol, with executions, failures, models, tests and time span."""
     return stats.archived_runs({"sql": read_table(spark, root, "sql_headers"),
                                 "xmla": read_table(spark, root, "xmla_headers")})
+
+
+# --- cube ---------------------------------------------------------------------------------------------
+
+STAR_COLUMNS = ["l_orderkey", "l_linenumber", "year", "quarter", "month", "region", "nation", "segment", "p_type",
+                "p_brand", "p_partkey", "tier", "tier_label", "l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+# Years whose quarters the workload's drill-down expands.
+DRILL_YEARS = [1998, 2001, 2003]
+
+
+def star_view(spark: SparkSession, root: str) -> DataFrame:
+    """Line-item facts with date, geography, segment, product and price-tier attributes."""
+    return cube.star_view(read_star(spark, root)).select(*STAR_COLUMNS)
+
+
+def bucket_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Facts and revenue per price tier."""
+    return cube.bucket_tiers(read_table(spark, root, "lineitem"))
+
+
+def filtered_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of the workload's filtered slice of 2001 facts."""
+    return cube.filtered_measures(read_star(spark, root), 2001)
+
+
+def limit_zero_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered-measure query with a limit of zero: its schema and no rows."""
+    return cube.subset(cube.filtered_measures(read_star(spark, root), 2001), [], 0, 0)
+
+
+def grand_total_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Grand totals of the cube's measures in one row."""
+    return cube.grand_total(read_table(spark, root, "lineitem"))
+
+
+def drilldown_year(spark: SparkSession, root: str) -> DataFrame:
+    """The All member and every ship year with the cube's measures."""
+    facts = cube.star_view(read_star(spark, root), ["year"])
+    return cube.drilldown_level(facts, "year")
+
+
+def crossjoin_tier_region_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Price tier x region x segment, each as All plus its members, non-empty cells only."""
+    facts = cube.star_view(read_star(spark, root), ["tier_label", "region", "segment"])
+    c = cube.crossjoin_levels(facts, ["tier_label", "region", "segment"])
+    return c.withColumnsRenamed({"tier_label_all": "tier_all"})
+
+
+def drilldown_members(spark: SparkSession, root: str) -> DataFrame:
+    """All, every ship year, and the quarters of 1998, 2001 and 2003, with quantity and revenue."""
+    facts = cube.star_view(read_star(spark, root), ["year", "quarter"])
+    return cube.drilldown_members(facts, "year", "quarter", DRILL_YEARS, ["quantity", "revenue"])
+
+
+def hierarchize_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The drilled-down cells with each parent just before its children."""
+    return cube.hierarchize(drilldown_members(spark, root), "year", "quarter")
+
+
+def level_members_with_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every part plus All, measures sliced to ship year 2001 and price tier 1."""
+    return cube.level_members_with_all(read_star(spark, root), 2001, 1)
+
+
+def members_page(spark: SparkSession, root: str) -> DataFrame:
+    """The first page of up to 50,000 part members with their quantity."""
+    return cube.members_page(read_star(spark, root), 0, 50000)
+
+
+def member_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Unique names of the geography members and their parents."""
+    return cube.member_properties(read_table(spark, root, "nation"), read_table(spark, root, "region")).select(
+        "level", "member_unique_name", "parent_unique_name", "hierarchy_unique_name")
+
+
+def cell_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the tier x region x segment cells with their format and display properties."""
+    cells = crossjoin_tier_region_segment(spark, root)
+    keys = ["tier_all", "tier_label", "region_all", "region", "segment_all", "segment"]
+    return cube.cell_properties(cells, keys, cube.MEASURES, cube.measure_display(spark))
+
+
+def calculated_members(spark: SparkSession, root: str) -> DataFrame:
+    """Segment drill-down with the calculated members 'Industrial' and 'Consumer' beside the segments."""
+    facts = cube.star_view(read_star(spark, root), ["segment"])
+    groups = spark.createDataFrame(cube.SEGMENT_GROUPS, "member_name string, member string")
+    return cube.calculated_members(facts, "segment", groups)
