@@ -19,9 +19,9 @@ from runlens.operators import compare as cmp
 from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
-from runlens.operators import redact, stats
+from runlens.operators import redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder
-from runlens.sources import archive, logs
+from runlens.sources import archive, catalog, logs
 from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table
 
 # Harvest defaults: a 60-day lookback ending at the export time of the history.
@@ -414,3 +414,26 @@ def calculated_members(spark: SparkSession, root: str) -> DataFrame:
     facts = cube.star_view(read_star(spark, root), ["segment"])
     groups = spark.createDataFrame(cube.SEGMENT_GROUPS, "member_name string, member string")
     return cube.calculated_members(facts, "segment", groups)
+
+
+# --- query catalog ------------------------------------------------------------------------------------
+
+# Run id under which a catalog snapshot is archived.
+SNAPSHOT_RUN = "snapshot-0001"
+
+
+def load_query_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every catalog file, in file order, with its text hash."""
+    return catalog.load_query_catalog(read_table(spark, root, "catalog_files"))
+
+
+def validate_query_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog records with blank texts, repeated names or one text under several names."""
+    return catalog.validate_query_catalog(load_query_catalog(spark, root))
+
+
+def snapshot_catalog_results(spark: SparkSession, root: str) -> DataFrame:
+    """Run every SQL catalog query once on Spark over the star tables and archive the run."""
+    records = load_query_catalog(spark, root).filter(F.col("file_name").contains("_sql_"))
+    return snapshot.snapshot_results(spark, records, read_star(spark, root), SNAPSHOT_RUN,
+                                     fresh_folder(spark, "archive"), read_table(spark, root, "redaction_policy"))
