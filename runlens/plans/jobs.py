@@ -22,6 +22,8 @@ from runlens.operators import harvest as hv
 from runlens.operators import redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder
 from runlens.sources import archive, catalog, logs
+from runlens.streaming import archive_stream
+from runlens.streaming import live_counters as live
 from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table
 
 # Harvest defaults: a 60-day lookback ending at the export time of the history.
@@ -437,3 +439,23 @@ def snapshot_catalog_results(spark: SparkSession, root: str) -> DataFrame:
     records = load_query_catalog(spark, root).filter(F.col("file_name").contains("_sql_"))
     return snapshot.snapshot_results(spark, records, read_star(spark, root), SNAPSHOT_RUN,
                                      fresh_folder(spark, "archive"), read_table(spark, root, "redaction_policy"))
+
+
+# --- streaming --------------------------------------------------------------------------------------
+
+def archive_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the run-log lines as a stream into its own archive root; rows stored per table and run."""
+    out = fresh_folder(spark, "stream-archive")
+    lines = archive_stream.read_line_table_stream(spark, root, "run_log_lines.parquet")
+    q = archive_stream.archive_stream(lines, read_table(spark, root, "redaction_policy"), out, out + "/_checkpoint")
+    q.awaitTermination()
+    return archive_stream.archived_row_counts(spark, out)
+
+
+def live_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Succeeded and failed SQL executions per run in 5-second periods, counted from the header stream."""
+    out = fresh_folder(spark, "live-counters")
+    stream = live.read_header_stream(spark, root, "sql_headers.parquet")
+    q = live.run_live_counters(stream, out + "/counters", out + "/_checkpoint", "5 seconds")
+    q.awaitTermination()
+    return live.read_counters(spark, out + "/counters")
