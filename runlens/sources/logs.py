@@ -22,7 +22,11 @@ from runlens.functions.exprs import parse_utc
 # The key that carries the run id in every message.
 RUN_ID_KEY = "runId"
 
-PREFIX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ([A-Z]+ *) ([A-Za-z0-9_.$]+):(\d+) - "
+# timestamp, level right-padded to exactly five characters, logger:line, " - "
+LEVEL = r"(?:[A-Z]{5}|[A-Z]{4} |[A-Z]{3}  |[A-Z]{2}   |[A-Z]    )"
+PREFIX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (" + LEVEL + r") ([A-Za-z0-9_.$]+):(\d+) - "
+INTEGER = r"^-?[0-9]+$"
+BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"  # with a length that is a multiple of 4
 WELL_FORMED = PREFIX + r"(?:[A-Za-z0-9_]+='[^']*' )+$"
 PAIR = r"([A-Za-z0-9_]+)='([^']*)' "
 
@@ -102,10 +106,11 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     typed: dict[str, Column] = {k: raw[k] for k in STRING_KEYS}
     typed["run_id"] = raw[RUN_ID_KEY]
     for k in LONG_KEYS:
-        typed[k] = raw[k].try_cast("bigint")
+        typed[k] = F.when(raw[k].rlike(INTEGER), raw[k].try_cast("bigint"))
     typed["header_ts"] = parse_utc(raw["header_ts"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
     for k in TEXT_KEYS:
-        typed[k] = F.try_validate_utf8(F.try_to_binary(raw[k], F.lit("base64")).cast("string"))
+        decoded = F.try_validate_utf8(F.try_to_binary(raw[k], F.lit("base64")).cast("string"))
+        typed[k] = F.when(raw[k].rlike(BASE64) & (F.length(raw[k]) % 4 == 0), decoded)
     bad_value = F.lit(False)
     for k in LONG_KEYS + TEXT_KEYS + ["header_ts"]:
         bad_value = bad_value | (raw[k].isNotNull() & typed[k].isNull())

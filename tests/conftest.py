@@ -69,9 +69,9 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -85,9 +85,28 @@ def _canon(v):
     return v
 
 
+def _sort_key(row) -> str:
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def canon_rows(rows) -> list:
     out = [tuple(_canon(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got: list, want: list) -> None:
+    """Equal multisets of rows; doubles compared with a relative tolerance of 1e-9."""
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _same(g, w), f"{g} != {w}"
 
 
 def spark_rows(df) -> list:

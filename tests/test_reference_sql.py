@@ -5,15 +5,16 @@ from __future__ import annotations
 import pytest
 
 from runlens.plans import jobs
-from tests.conftest import SQL_DIR, duck, duck_rows, reference_sql, spark_rows
+from tests.conftest import SQL_DIR, assert_same_rows, data_dir, duck, duck_rows, reference_sql, spark_rows
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, name, folder):
+    root = str(data_dir() / folder)
+    df = getattr(jobs, name)(spark, root)
     got = spark_rows(df)
-    want = duck_rows(duck(sf001), reference_sql(name), df.columns)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
-    assert got == want
+    want = duck_rows(duck(root), reference_sql(name), df.columns)
+    assert_same_rows(got, want)
