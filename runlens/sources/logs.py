@@ -54,7 +54,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole and split on newlines, which gives exact 1-based
     line numbers; files are the unit of parallelism, as rotated logs are.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("log_file"), F.col("value"))
     return lines_of_files(files)
 

@@ -30,7 +30,7 @@ ARCHIVE_OUTPUTS = ("sql_headers", "sql_details", "xmla_headers", "xmla_responses
 
 def read_log_stream(spark: SparkSession, log_dir: str) -> DataFrame:
     """Stream closed log files from a folder as (log_file, line_no, line); each file is read whole."""
-    files = spark.readStream.option("wholetext", True).text(log_dir).select(
+    files = spark.readStream.text(log_dir, wholetext=True).select(
         F.col("_metadata.file_path").alias("log_file"), F.col("value"))
     return logs.lines_of_files(files)
 
