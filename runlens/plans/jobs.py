@@ -188,8 +188,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_log_lines")
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return logs.parse_run_log(_lines(spark, root))
+def _parsed(spark: SparkSession, root: str, logger: str | None = None, kinds: tuple[str, ...] = ()) -> DataFrame:
+    lines = _lines(spark, root)
+    if logger is not None:
+        lines = logs.candidate_lines(lines, logger, list(kinds))
+    return logs.parse_run_log(lines)
 
 
 def parse_run_log(spark: SparkSession, root: str) -> DataFrame:
@@ -209,46 +212,47 @@ def quarantine_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_log_headers(spark: SparkSession, root: str) -> DataFrame:
     """One SQL header per logged execution."""
-    return logs.sql_log_headers(_parsed(spark, root))
+    return logs.sql_log_headers(_parsed(spark, root, "SqlLogger", ("header",)))
 
 
 def sql_log_details(spark: SparkSession, root: str) -> DataFrame:
     """One SQL result row per logged (execution, row number), raw text decoded."""
-    return logs.sql_log_details(_parsed(spark, root))
+    return logs.sql_log_details(_parsed(spark, root, "SqlLogger", ("detail",)))
 
 
 def xmla_log_headers(spark: SparkSession, root: str) -> DataFrame:
     """One XMLA header per logged execution."""
-    return logs.xmla_log_headers(_parsed(spark, root))
+    return logs.xmla_log_headers(_parsed(spark, root, "XmlaLogger", ("header",)))
 
 
 def xmla_log_responses(spark: SparkSession, root: str) -> DataFrame:
     """One XMLA response per logged execution, envelope decoded."""
-    return logs.xmla_log_responses(_parsed(spark, root))
+    return logs.xmla_log_responses(_parsed(spark, root, "XmlaLogger", ("response",)))
 
 
 def count_parity_logs(spark: SparkSession, root: str) -> DataFrame:
     """Query names per run and model among the logged SQL lines of the two logged runs."""
-    return logs.count_parity_logs(_parsed(spark, root), LOGGED_RUN_A, LOGGED_RUN_B)
+    return logs.count_parity_logs(_parsed(spark, root, "SqlLogger", ("header", "detail")), LOGGED_RUN_A,
+                                  LOGGED_RUN_B)
 
 
 def redact_result_rows(spark: SparkSession, root: str) -> DataFrame:
     """Logged SQL result rows after the per-model redaction policy."""
-    d = logs.sql_log_details(_parsed(spark, root))
+    d = logs.sql_log_details(_parsed(spark, root, "SqlLogger", ("detail",)))
     return redact.redact_result_rows(d, read_table(spark, root, "redaction_policy")).select(
         "run_id", "execution_id", "rownumber", "model", "row_hash", "row_text")
 
 
 def redact_responses(spark: SparkSession, root: str) -> DataFrame:
     """Logged XMLA responses after the per-model redaction policy."""
-    r = logs.xmla_log_responses(_parsed(spark, root))
+    r = logs.xmla_log_responses(_parsed(spark, root, "XmlaLogger", ("response",)))
     return redact.redact_responses(r, read_table(spark, root, "redaction_policy")).select(
         "run_id", "execution_id", "model", "response_hash", "soap_body_hash", "response_text")
 
 
 def fingerprint_responses(spark: SparkSession, root: str) -> DataFrame:
     """Response hashes recomputed from the logged envelopes and checked against the logged values."""
-    return fp.fingerprint_responses(logs.xmla_log_responses(_parsed(spark, root)))
+    return fp.fingerprint_responses(logs.xmla_log_responses(_parsed(spark, root, "XmlaLogger", ("response",))))
 
 
 def fingerprint_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +264,7 @@ def fingerprint_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     """Archived SQL headers with every run found in the logs replaced by its logged headers."""
-    fresh = logs.sql_log_headers(_parsed(spark, root))
+    fresh = logs.sql_log_headers(_parsed(spark, root, "SqlLogger", ("header",)))
     return archive.merge_runs(read_table(spark, root, "sql_headers"), fresh)
 
 
@@ -287,7 +291,8 @@ def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
     _load_protocol(spark, root, "sql", archive_root).collect()  # a handful of (table, run) counts
     h = archive.read_archive(spark, archive_root, "sql_headers")
     d = archive.read_archive(spark, archive_root, "sql_details")
-    parity_logs = logs.count_parity_logs(_parsed(spark, root), LOGGED_RUN_A, LOGGED_RUN_B)
+    parity_logs = logs.count_parity_logs(_parsed(spark, root, "SqlLogger", ("header", "detail")), LOGGED_RUN_A,
+                                        LOGGED_RUN_B)
     extra = cmp.check("count_parity_logs", parity_logs.agg(
         F.when(F.bool_and("table_passed"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("violations")))
     return cmp.compare_sql_runs(h, d, LOGGED_RUN_A, LOGGED_RUN_B, LATENCY_THRESHOLD, extra_checks=[extra])

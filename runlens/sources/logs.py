@@ -77,6 +77,16 @@ def _pairs_as_json(msg: Column) -> Column:
     return F.concat(F.lit("{"), F.regexp_replace(body, ",$", ""), F.lit("}"))
 
 
+def _evaluate_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """Select ``keep`` plus ``columns``, each evaluated once per row.
+
+    The columns pass through a one-element generator: the optimizer neither
+    inlines them into later projections nor pushes later filters below them,
+    so the parse is not repeated for every column or predicate that uses it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def parse_run_log(lines: DataFrame) -> DataFrame:
     """One typed row per physical line, flagging lines that do not follow the grammar.
 
@@ -85,7 +95,7 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     all convert; otherwise ``parse_error`` is true and they are NULL.
 
     The pairs of a well-formed line are read with one JSON parse into a struct
-    of strings, which keeps the generated code small; values are then typed.
+    of strings, then typed; each step is evaluated once per line.
     """
     raw_keys = STRING_KEYS + LONG_KEYS + TEXT_KEYS + ["header_ts", RUN_ID_KEY]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in raw_keys])
@@ -93,16 +103,18 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     well_formed = line.rlike(WELL_FORMED)
     prefix = F.regexp_extract(line, PREFIX, 0)
     msg = F.substring(line, F.length(prefix) + 1, F.length(line))
-    matched = lines.select(
-        "log_file", "line_no",
+    matched = _evaluate_once(lines, ["log_file", "line_no"], [
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 1)).alias("_ts"),
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 2)).alias("_lvl"),
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 3)).alias("_logger"),
         well_formed.alias("_ok"),
         F.when(well_formed, F.from_json(_pairs_as_json(msg), schema, {"allowUnquotedControlChars": "true"}))
-        .alias("_kv"))
+        .alias("_kv")])
+    head = ["log_file", "line_no", "_ts", "_lvl", "_logger", "_ok"]
+    raw_cols = _evaluate_once(matched, head, [F.nullif(F.col(f"_kv.{k}"), F.lit("")).alias(f"_r_{k}")
+                                              for k in raw_keys])  # an empty value is NULL
 
-    raw = {k: F.nullif(F.col(f"_kv.{k}"), F.lit("")) for k in raw_keys}  # an empty value is NULL
+    raw = {k: F.col(f"_r_{k}") for k in raw_keys}
     typed: dict[str, Column] = {k: raw[k] for k in STRING_KEYS}
     typed["run_id"] = raw[RUN_ID_KEY]
     for k in LONG_KEYS:
@@ -111,17 +123,30 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     for k in TEXT_KEYS:
         decoded = F.try_validate_utf8(F.try_to_binary(raw[k], F.lit("base64")).cast("string"))
         typed[k] = F.when(raw[k].rlike(BASE64) & (F.length(raw[k]) % 4 == 0), decoded)
+    value_cols = PARSED_COLUMNS[5:-1]
+    converted = _evaluate_once(raw_cols, head + [f"_r_{k}" for k in LONG_KEYS + TEXT_KEYS + ["header_ts"]],
+                               [typed[c].alias(c) for c in value_cols])
     bad_value = F.lit(False)
     for k in LONG_KEYS + TEXT_KEYS + ["header_ts"]:
-        bad_value = bad_value | (raw[k].isNotNull() & typed[k].isNull())
-    converted = matched.select("log_file", "line_no", "_ts", "_lvl", "_logger",
-                               (~F.col("_ok") | F.coalesce(bad_value, F.lit(True))).alias("_error"),
-                               F.struct(*[typed[c].alias(c) for c in PARSED_COLUMNS[5:-1]]).alias("_v"))
-    out = [F.col("log_file"), F.col("line_no"),
-           parse_utc(F.col("_ts"), "yyyy-MM-dd HH:mm:ss").alias("log_ts"),
+        bad_value = bad_value | (F.col(f"_r_{k}").isNotNull() & F.col(k).isNull())
+    flagged = _evaluate_once(converted, head + value_cols,
+                             [(~F.col("_ok") | F.coalesce(bad_value, F.lit(True))).alias("_error")])
+    out = [parse_utc(F.col("_ts"), "yyyy-MM-dd HH:mm:ss").alias("log_ts"),
            F.rtrim(F.col("_lvl")).alias("level"), F.col("_logger").alias("logger")]
-    out += [F.when(~F.col("_error"), F.col(f"_v.{c}")).alias(c) for c in PARSED_COLUMNS[5:-1]]
-    return converted.select(*out, F.col("_error").alias("parse_error"))
+    out += [F.when(~F.col("_error"), F.col(c)).alias(c) for c in value_cols]
+    return _evaluate_once(flagged, ["log_file", "line_no"], [*out, F.col("_error").alias("parse_error")])
+
+
+def candidate_lines(lines: DataFrame, logger: str, kinds: list[str]) -> DataFrame:
+    """Lines that can only be well-formed lines of ``logger`` with one of ``kinds``: a cheap text filter.
+
+    Every such line holds " <logger>:" and "kind='<kind>'", so the filter keeps
+    all of them and lets the parse skip the rest of the log.
+    """
+    kind_match = F.lit(False)
+    for k in kinds:
+        kind_match = kind_match | F.col("line").contains(f"kind='{k}' ")
+    return lines.filter(F.col("line").contains(f" {logger}:") & kind_match)
 
 
 def quarantine_log_lines(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
