@@ -29,9 +29,36 @@ def round_money(c: str | Column, scale: int = 2) -> Column:
     return F.round(col_of(c).cast("decimal(38,18)"), scale).cast(f"decimal(38,{scale})")
 
 
+# Below this magnitude x * 100 carries an error far below the 1e-4 window used to spot halves.
+QUICK_MONEY_LIMIT = 1e7
+
+
+def cents(c: str | Column) -> Column:
+    """The value in hundredths, rounded half away from zero, as a long.
+
+    The usual case is plain double arithmetic: when |x| < 10^7 and x * 100 is
+    not within 1e-4 of a half, rounding x * 100 gives the same hundredths as
+    rounding the shortest decimal form of x. Values near a half or larger take
+    the exact decimal(38,18) path.
+    """
+    x = col_of(c)
+    scaled = F.abs(x * F.lit(100))
+    near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) < F.lit(1e-4)
+    quick = (F.signum(x) * F.floor(scaled + F.lit(0.5))).cast("long")
+    exact = (F.round(x.cast("decimal(38,18)"), 2) * 100).cast("long")
+    return F.when((F.abs(x) < F.lit(QUICK_MONEY_LIMIT)) & ~near_half, quick).otherwise(exact)
+
+
 def sum_money(c: str | Column, scale: int = 2) -> Column:
-    """Exact decimal sum of values each rounded half away from zero."""
-    return F.sum(round_money(c, scale)).cast(f"decimal(38,{scale})")
+    """Exact sum of values each rounded half away from zero to two decimals, as decimal(38,2).
+
+    The sum runs over long hundredths, which keeps the aggregation buffer a
+    primitive and the result exact.
+    """
+    if scale != 2:
+        return F.sum(round_money(c, scale)).cast(f"decimal(38,{scale})")
+    total = F.sum(cents(c))
+    return (total.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
 
 
 def pct_change(a: str | Column, b: str | Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.exprs import price_tier, sum_money, tier_label
+from runlens.functions.exprs import cents, price_tier, sum_money, tier_label
 from runlens.plans.runtime import broadcast_small
 
 MEASURES = ["facts", "quantity", "revenue", "avg_price", "net_per_unit"]
@@ -36,15 +36,26 @@ ALL_ATTRS = ["year", "quarter", "month", "region", "nation", "segment", "p_type"
              "tier", "tier_label"]
 
 
+def measure_inputs(df: DataFrame) -> DataFrame:
+    """Per-fact inputs of the measures, computed once per fact before any grouping-set expansion."""
+    return df.withColumns({
+        "_qty_cents": cents("l_quantity"),
+        "_price_cents": cents("l_extendedprice"),
+        "_net": F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount")),
+    })
+
+
 def measure_columns(names: list[str] = MEASURES) -> list[Column]:
-    """Aggregate expressions of the named measures over star-view rows."""
+    """Aggregate expressions of the named measures over rows carrying ``measure_inputs``."""
+    def money(c: str) -> Column:
+        return (F.sum(c).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
+
     exprs = {
         "facts": F.count(F.lit(1)),
-        "quantity": sum_money("l_quantity"),
-        "revenue": sum_money("l_extendedprice"),
+        "quantity": money("_qty_cents"),
+        "revenue": money("_price_cents"),
         "avg_price": F.avg("l_extendedprice"),
-        "net_per_unit": F.try_divide(F.sum(F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))),
-                                     F.sum("l_quantity")),
+        "net_per_unit": F.try_divide(F.sum("_net"), F.sum("l_quantity")),
     }
     return [exprs[n].alias(n) for n in names]
 
@@ -110,7 +121,7 @@ def star_view(tables: dict[str, DataFrame], attributes: list[str] | None = None,
 
 def grand_total(facts: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """One row of grand totals, also over no facts (facts 0, other measures NULL)."""
-    return facts.agg(*measure_columns(measures))
+    return measure_inputs(facts).agg(*measure_columns(measures))
 
 
 def bucket_tiers(lineitem: DataFrame) -> DataFrame:
@@ -169,7 +180,7 @@ def subset(df: DataFrame, order: list, start: int, count: int, position: str | N
 
 def drilldown_level(facts: DataFrame, level: str, measures: list[str] = MEASURES) -> DataFrame:
     """The All member plus every member of ``level``, marked by an is_all flag."""
-    g = facts.rollup(level).agg(F.grouping(level).alias("_g"), *measure_columns(measures))
+    g = measure_inputs(facts).rollup(level).agg(F.grouping(level).alias("_g"), *measure_columns(measures))
     return g.select((F.col("_g") == 1).alias("is_all"), F.col(level), *measures)
 
 
@@ -182,7 +193,7 @@ def drilldown_members(facts: DataFrame, parent: str, child: str, expand: list, m
     additive = [m for m in measures if m in ("facts", "quantity", "revenue")]
     if len(additive) != len(measures):
         raise ValueError("drilldown_members rolls up additive measures only")
-    cells = facts.groupBy(parent, child).agg(*measure_columns(measures))
+    cells = measure_inputs(facts).groupBy(parent, child).agg(*measure_columns(measures))
     roll = cells.groupingSets([[], [parent], [parent, child]], parent, child).agg(
         F.grouping_id(parent, child).alias("_gid"),
         *[(F.sum(m).cast("long") if m == "facts" else F.sum(m).cast("decimal(38,2)")).alias(m) for m in measures])
@@ -208,7 +219,7 @@ def crossjoin_levels(facts: DataFrame, levels: list[str], measures: list[str] =
     Cells whose measures are all NULL are dropped (zero is not empty); cells
     without facts never exist.
     """
-    g = facts.cube(*levels).agg(*[F.grouping(l).alias(f"_{l}_all") for l in levels], *measure_columns(measures))
+    g = measure_inputs(facts).cube(*levels).agg(*[F.grouping(l).alias(f"_{l}_all") for l in levels], *measure_columns(measures))
     cols = []
     for l in levels:
         cols += [(F.col(f"_{l}_all") == 1).alias(f"{l}_all"), F.col(l)]
@@ -231,7 +242,7 @@ def level_members_with_all(tables: dict[str, DataFrame], year: int = 2001, tier:
     """Every part member (with or without sliced facts) plus All, measures sliced to a year and tier."""
     li = tables["lineitem"]
     sliced = li.filter(_ship_date_range(li, "l_shipdate", year) & (price_tier("l_extendedprice") == tier))
-    per_part = sliced.groupBy("l_partkey").agg(*measure_columns(["facts", "quantity", "revenue"]))
+    per_part = measure_inputs(sliced).groupBy("l_partkey").agg(*measure_columns(["facts", "quantity", "revenue"]))
     parts = tables["part"].select("p_partkey", "p_name")
     members = (parts.join(per_part, F.col("p_partkey") == F.col("l_partkey"), "left")
                .select(F.lit(False).alias("is_all"), "p_partkey", "p_name",
@@ -342,7 +353,7 @@ def calculated_members(facts: DataFrame, level: str, groups: DataFrame, measures
         F.when(F.col("is_all"), "All").otherwise("Member").alias("member_type"),
         F.col(level).alias("member"), *measures)
     g = F.broadcast(groups.select(F.col("member_name"), F.col("member").alias("_m")))
-    calc = (facts.join(g, F.col(level) == F.col("_m")).groupBy("member_name")
+    calc = (measure_inputs(facts).join(g, F.col(level) == F.col("_m")).groupBy("member_name")
             .agg(*measure_columns(measures))
             .select(F.lit("Calculated").alias("member_type"), F.col("member_name").alias("member"), *measures))
     return real.unionByName(calc)

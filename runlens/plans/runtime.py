@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension and policy tables up to this many rows may be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Dimension and policy tables up to this estimated size may be broadcast to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,14 +36,24 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it within ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes; an upper bound without
+    column statistics), or None when the plan cannot say."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # a session without plan access gives no estimate
+        return None
 
-    The count is a cheap job over a small table; a side that turns out larger
-    is left to the planner, which shuffles it like any other join input.
+
+def broadcast_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is within ``max_bytes``.
+
+    The estimate comes from the plan (file sizes), so checking costs no job;
+    a side without an estimate or above the bound is left to the planner,
+    which shuffles it like any other join input.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

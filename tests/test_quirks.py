@@ -186,3 +186,17 @@ def test_observed_concurrency_nets_out_touching_executions(spark):
     # execution 1 runs [1s, 2s), execution 2 runs [2s, 3s): the end and start at 2s cancel
     got = [(r.in_flight, r.peak_so_far) for r in stats.observed_concurrency(h).orderBy("at_ts").collect()]
     assert got == [(1, 1), (0, 1)]
+
+
+def test_cents_agree_with_decimal_rounding(spark):
+    import decimal
+    import random
+    rnd = random.Random(5)
+    values = [1.005, 2.675, -1.005, 0.125, -0.125, 1e7 + 0.005, 123456.785, 0.0, -0.004, 99999.995]
+    values += [round(rnd.uniform(-2e5, 2e5), rnd.choice([2, 3, 4, 6])) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    from runlens.functions.exprs import cents
+    got = [r.c for r in df.select(cents("x").alias("c")).collect()]
+    want = [int((decimal.Decimal(repr(v)) * 100).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
+            for v in values]
+    assert got == want
