@@ -200,3 +200,36 @@ def test_cents_agree_with_decimal_rounding(spark):
     want = [int((decimal.Decimal(repr(v)) * 100).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
             for v in values]
     assert got == want
+
+
+def test_redaction_policy_rules(spark):
+    from runlens.operators import redact
+    from runlens.sources.tables import REDACTION_POLICY, XMLA_RESPONSES
+    # made-up policy and rows for the test
+    policy = spark.createDataFrame([("Store_Sales", False, True, True), ("web_orders", None, True, True),
+                                    ("Finance_Ledger", False, False, False)], REDACTION_POLICY)
+    rows = [("r", m, "q", None, "h", "SUCCEEDED", 1, i, 1, "x", t) for i, (m, t) in enumerate(
+        [("Store Sales", "raw"), ("web_orders", "raw"), ("Finance Ledger", "raw"), ("no policy", "raw"),
+         ("Store Sales", None)])]
+    got = {r.execution_id: r.row_text for r in redact.redact_result_rows(spark.createDataFrame(rows, SQL_DETAILS),
+                                                                         policy).collect()}
+    assert got == {0: "raw", 1: "REDACTED", 2: None, 3: "REDACTED", 4: None}
+    resp = [("r", m, "q", None, "h", "SUCCEEDED", 1, i, "rh", "bh", "<e/>") for i, m in enumerate(
+        ["Store Sales", "web_orders", "Finance Ledger", "no policy"])]
+    got = {r.execution_id: (r.response_hash, r.soap_body_hash, r.response_text) for r in
+           redact.redact_responses(spark.createDataFrame(resp, XMLA_RESPONSES), policy).collect()}
+    assert got == {0: ("rh", "bh", "<e/>"), 1: ("rh", "REDACTED", "REDACTED"), 2: ("rh", "bh", None),
+                   3: ("rh", "REDACTED", "REDACTED")}
+
+
+def test_soap_body_hash_covers_first_body_through_its_close(spark):
+    # a made-up envelope for the test
+    env = "<e><soap:Body><x/></soap:Body><soap:Body>2</soap:Body></e>"
+    from runlens.operators.fingerprint import fingerprint_responses
+    from runlens.sources.tables import XMLA_RESPONSES
+    df = spark.createDataFrame([("r", "m", "q", None, "h", "SUCCEEDED", 1, 1, None, None, env),
+                                ("r", "m", "q", None, "h", "SUCCEEDED", 1, 2, None, None, "<e/>")], XMLA_RESPONSES)
+    got = {r.execution_id: r for r in fingerprint_responses(df).collect()}
+    assert got[1].soap_body_hash == hashlib.sha256(b"<soap:Body><x/></soap:Body>").hexdigest()
+    assert got[1].response_hash == hashlib.sha256(env.encode()).hexdigest()
+    assert got[2].soap_body_hash is None and got[2].matches_logged is False
