@@ -17,7 +17,7 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import micros, utc_literal
@@ -120,15 +120,11 @@ def write_query_extracts(harvest: DataFrame, path: str, by: tuple[str, ...] = ("
     """
     keys = list(by)
     name = F.concat_ws("_", *[F.regexp_replace(F.col(k), " ", "_") for k in keys],
-                       F.lpad(F.row_number().over(_extract_order(keys)).cast("string"), 6, "0"))
+                       F.lpad(F.row_number().over(Window.partitionBy(*keys).orderBy("inbound_text"))
+                              .cast("string"), 6, "0"))
     (harvest.select(*keys, name.alias("query_name"), "source_query_id", F.col("inbound_text").alias("query_text"))
      .repartition(*keys)
      .sortWithinPartitions(*keys, "query_text")
      .write.mode("overwrite").partitionBy(*keys)
      .option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True)
      .csv(path))
-
-
-def _extract_order(keys):
-    from pyspark.sql import Window
-    return Window.partitionBy(*keys).orderBy("inbound_text")

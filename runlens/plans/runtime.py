@@ -54,9 +54,3 @@ def broadcast_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Data
     """
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
