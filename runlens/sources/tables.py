@@ -74,3 +74,32 @@ def read_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The star-schema tables the cube and the SQL catalog queries run over."""
     return {n: read_table(spark, root, n) for n in STAR_TABLES}
+
+
+HISTORY_TABLES = ("queries", "query_results", "queries_planned", "subqueries")
+
+
+def read_history_jdbc(spark: SparkSession, url: str, properties: dict[str, str], schema_prefix: str = "",
+                      num_partitions: int = 64) -> dict[str, DataFrame]:
+    """The four history tables straight from the server's database over JDBC.
+
+    ``schema_prefix`` (for example ``"history."``) selects the layout: server
+    installations keep the same tables under different schemas. Each table is
+    read in ``num_partitions`` parallel ranges of query_id; the bounds come from
+    a one-row min/max query, and rows outside them still land in the edge ranges.
+    Columns are cast to the explicit schemas.
+    """
+    tables = {}
+    for name in HISTORY_TABLES:
+        source = f"{schema_prefix}{name}"
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(query_id) AS lo, MAX(query_id) AS hi FROM {source}) b",
+                                 properties=properties).first()
+        if bounds is None or bounds["lo"] is None:
+            df = spark.read.jdbc(url, source, properties=properties)
+        else:
+            df = spark.read.jdbc(url, source, column="query_id", lowerBound=int(bounds["lo"]),
+                                 upperBound=int(bounds["hi"]) + 1, numPartitions=num_partitions,
+                                 properties=properties)
+        schema = SCHEMAS[name]
+        tables[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return tables
