@@ -20,7 +20,7 @@ from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
 from runlens.operators import redact, snapshot, stats
-from runlens.plans.runtime import fresh_folder
+from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
 from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table
 from runlens.streaming import archive_stream
@@ -192,7 +192,8 @@ def _parsed(spark: SparkSession, root: str, logger: str | None = None, kinds: tu
     lines = _lines(spark, root)
     if logger is not None:
         lines = logs.candidate_lines(lines, logger, list(kinds))
-    return logs.parse_run_log(lines)
+    # parsing is CPU-heavy per byte: a few large log files still use every core
+    return logs.parse_run_log(spread(lines))
 
 
 def parse_run_log(spark: SparkSession, root: str) -> DataFrame:
@@ -202,12 +203,12 @@ def parse_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_run_ids(spark: SparkSession, root: str) -> DataFrame:
     """Run ids each log file mentions, in first-seen order."""
-    return logs.extract_run_ids(_lines(spark, root))
+    return logs.extract_run_ids(spread(_lines(spark, root)))
 
 
 def quarantine_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Log lines that cannot be parsed, with file and line number."""
-    return logs.quarantine_log_lines(_lines(spark, root))
+    return logs.quarantine_log_lines(spread(_lines(spark, root)))
 
 
 def sql_log_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +272,7 @@ def merge_archive_runs(spark: SparkSession, root: str) -> DataFrame:
 def _load_protocol(spark: SparkSession, root: str, protocol: str, archive_root: str) -> DataFrame:
     names = archive.PROTOCOL_TABLES[protocol]
     archive.seed_archive(spark, archive_root, {n: read_table(spark, root, n) for n in names})
-    return archive.load_logs(spark, _lines(spark, root), read_table(spark, root, "redaction_policy"),
+    return archive.load_logs(spark, spread(_lines(spark, root)), read_table(spark, root, "redaction_policy"),
                              archive_root, protocol)
 
 

@@ -54,3 +54,14 @@ def broadcast_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Data
     """
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before CPU-heavy work.
+
+    A few large input files give a few scan splits; parsing them would use a
+    few cores. Inputs that already have enough partitions are left alone, so
+    large inputs are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators.redact import redact_responses, redact_result_rows
+from runlens.plans.runtime import spread
 from runlens.sources import logs
 from runlens.sources.archive import read_archive, table_dir, write_runs
 from runlens.sources.tables import RUN_LOG_LINES, SCHEMAS
@@ -59,13 +60,14 @@ def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame)
 
 def archive_batch(spark: SparkSession, root: str, policy: DataFrame, lines: DataFrame, batch_id: int) -> None:
     """Stage one micro-batch of lines and rebuild the archive runs it touches."""
-    parsed = logs.parse_run_log(lines).withColumn("batch_id", F.lit(batch_id))
+    parsed = logs.parse_run_log(spread(lines)).withColumn("batch_id", F.lit(batch_id))
     (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "run_id").parquet(table_dir(root, "_parsed")))
-    bad = logs.quarantine_log_lines(lines, parsed).withColumn("batch_id", F.lit(batch_id))
+    staged = spark.read.parquet(table_dir(root, "_parsed")).filter(F.col("batch_id") == batch_id)
+    # the parse is read back from the staging table, not repeated
+    bad = logs.quarantine_log_lines(lines, staged).withColumn("batch_id", F.lit(batch_id))
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table_dir(root, "quarantine")))
-    staged = spark.read.parquet(table_dir(root, "_parsed")).filter(F.col("batch_id") == batch_id)
     runs = staged.filter(F.col("run_id").isNotNull()).select("run_id").distinct()
     _rebuild(spark, root, policy, runs)
 
