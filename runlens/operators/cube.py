@@ -60,6 +60,47 @@ def measure_columns(names: list[str] = MEASURES) -> list[Column]:
     return [exprs[n].alias(n) for n in names]
 
 
+# Additive partial measures: every measure is a function of these sums, so cells can be
+# aggregated once from the facts and rolled up further from the (few) cells.
+PARTIALS = {
+    "_n": lambda: F.count(F.lit(1)),
+    "_qc": lambda: F.sum("_qty_cents"),
+    "_pc": lambda: F.sum("_price_cents"),
+    "_ps": lambda: F.sum("l_extendedprice"),
+    "_pn": lambda: F.count("l_extendedprice"),
+    "_ns": lambda: F.sum("_net"),
+    "_qs": lambda: F.sum("l_quantity"),
+}
+
+
+def partial_measures(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` cell with the additive partial sums of every measure."""
+    return measure_inputs(facts).groupBy(*keys).agg(*[f().alias(n) for n, f in PARTIALS.items()])
+
+
+def _measures_from(n: Column, qc: Column, pc: Column, ps: Column, pn: Column, ns: Column, qs: Column,
+                   names: list[str]) -> list[Column]:
+    exprs = {
+        "facts": F.coalesce(n, F.lit(0)).cast("long"),
+        "quantity": (qc.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"),
+        "revenue": (pc.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"),
+        "avg_price": F.when(pn > 0, ps / pn),
+        "net_per_unit": F.try_divide(ns, qs),
+    }
+    return [exprs[m].alias(m) for m in names]
+
+
+def finish_measures(names: list[str] = MEASURES) -> list[Column]:
+    """Measures of one partial row (a cell that needs no further grouping)."""
+    return _measures_from(*[F.col(c) for c in PARTIALS], names=names)
+
+
+def rollup_measures(names: list[str] = MEASURES) -> list[Column]:
+    """Aggregate expressions that combine partial rows into measures of their union."""
+    sums = [F.sum(c) for c in PARTIALS]
+    return _measures_from(*sums, names=names)
+
+
 def _ship_date_range(df: DataFrame, column: str, year: int) -> Column:
     """year(column) = year, written as a range the parquet scan can push down."""
     dtype = df.schema[column].dataType
@@ -179,28 +220,37 @@ def subset(df: DataFrame, order: list, start: int, count: int, position: str | N
 # --- drill-downs -----------------------------------------------------------------------------------------
 
 def drilldown_level(facts: DataFrame, level: str, measures: list[str] = MEASURES) -> DataFrame:
-    """The All member plus every member of ``level``, marked by an is_all flag."""
-    g = measure_inputs(facts).rollup(level).agg(F.grouping(level).alias("_g"), *measure_columns(measures))
-    return g.select((F.col("_g") == 1).alias("is_all"), F.col(level), *measures)
+    """The All member plus every member of ``level``, marked by an is_all flag.
+
+    The facts are aggregated once per member; the All row is combined from
+    the member rows and exists even over no facts.
+    """
+    return drilldown_from_partials(partial_measures(facts, [level]), level, measures)
+
+
+def drilldown_from_partials(cells: DataFrame, level: str, measures: list[str] = MEASURES) -> DataFrame:
+    members = cells.select(F.lit(False).alias("is_all"), F.col(level), *finish_measures(measures))
+    all_row = cells.agg(*rollup_measures(measures)).select(
+        F.lit(True).alias("is_all"), F.lit(None).cast(cells.schema[level].dataType).alias(level), *measures)
+    return all_row.unionByName(members)
 
 
 def drilldown_members(facts: DataFrame, parent: str, child: str, expand: list, measures: list[str]) -> DataFrame:
     """All, every ``parent`` member, and the ``child`` members of the chosen parents only.
 
     The facts are aggregated once to (parent, child) cells; the parent and All
-    rows are rolled up from those few cells with exact decimal sums and counts.
+    rows are rolled up from those few cells (counts and money sums stay exact).
     """
-    additive = [m for m in measures if m in ("facts", "quantity", "revenue")]
-    if len(additive) != len(measures):
-        raise ValueError("drilldown_members rolls up additive measures only")
-    cells = measure_inputs(facts).groupBy(parent, child).agg(*measure_columns(measures))
-    roll = cells.groupingSets([[], [parent], [parent, child]], parent, child).agg(
-        F.grouping_id(parent, child).alias("_gid"),
-        *[(F.sum(m).cast("long") if m == "facts" else F.sum(m).cast("decimal(38,2)")).alias(m) for m in measures])
-    level = F.when(F.col("_gid") == 3, "All").when(F.col("_gid") == 1, parent.capitalize()).otherwise(
-        child.capitalize())
-    out = roll.select(level.alias("level"), parent, child, *measures)
-    return out.filter((F.col("level") != child.capitalize()) | F.col(parent).isin(list(expand)))
+    cells = partial_measures(facts, [parent, child])
+    roll = cells.groupingSets([[parent], [parent, child]], parent, child).agg(
+        F.grouping_id(parent, child).alias("_gid"), *rollup_measures(measures))
+    level = F.when(F.col("_gid") == 1, parent.capitalize()).otherwise(child.capitalize())
+    members = (roll.select(level.alias("level"), parent, child, *measures)
+               .filter((F.col("level") != child.capitalize()) | F.col(parent).isin(list(expand))))
+    all_row = cells.agg(*rollup_measures(measures)).select(
+        F.lit("All").alias("level"), F.lit(None).cast(cells.schema[parent].dataType).alias(parent),
+        F.lit(None).cast(cells.schema[child].dataType).alias(child), *measures)
+    return all_row.unionByName(members)
 
 
 def hierarchize(cells: DataFrame, parent: str, child: str) -> DataFrame:
@@ -217,9 +267,11 @@ def crossjoin_levels(facts: DataFrame, levels: list[str], measures: list[str] =
     """Every combination of All-or-member over ``levels`` (2^n grouping sets) with its measures.
 
     Cells whose measures are all NULL are dropped (zero is not empty); cells
-    without facts never exist.
+    without facts never exist. The facts are aggregated once to the finest
+    cells; the 2^n grouping sets expand only those cells, not the facts.
     """
-    g = measure_inputs(facts).cube(*levels).agg(*[F.grouping(l).alias(f"_{l}_all") for l in levels], *measure_columns(measures))
+    base = partial_measures(facts, levels)
+    g = base.cube(*levels).agg(*[F.grouping(l).alias(f"_{l}_all") for l in levels], *rollup_measures(measures))
     cols = []
     for l in levels:
         cols += [(F.col(f"_{l}_all") == 1).alias(f"{l}_all"), F.col(l)]
@@ -346,14 +398,15 @@ def calculated_members(facts: DataFrame, level: str, groups: DataFrame, measures
     """All, the real members of ``level``, and calculated members (named groups of members).
 
     Group measures are computed from the facts of their members, never from
-    member averages; a fact in two groups counts in both. ``groups`` maps
-    (member_name, member) and is small, so it is broadcast.
+    member averages (they combine the members' partial sums); a fact in two
+    groups counts in both. ``groups`` maps (member_name, member).
     """
-    real = drilldown_level(facts, level, measures).select(
+    cells = partial_measures(facts, [level])
+    real = drilldown_from_partials(cells, level, measures).select(
         F.when(F.col("is_all"), "All").otherwise("Member").alias("member_type"),
         F.col(level).alias("member"), *measures)
-    g = F.broadcast(groups.select(F.col("member_name"), F.col("member").alias("_m")))
-    calc = (measure_inputs(facts).join(g, F.col(level) == F.col("_m")).groupBy("member_name")
-            .agg(*measure_columns(measures))
+    g = broadcast_small(groups.select(F.col("member_name"), F.col("member").alias("_m")))
+    calc = (cells.join(g, F.col(level) == F.col("_m")).groupBy("member_name")
+            .agg(*rollup_measures(measures))
             .select(F.lit("Calculated").alias("member_type"), F.col("member_name").alias("member"), *measures))
     return real.unionByName(calc)

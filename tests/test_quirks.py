@@ -233,3 +233,9 @@ def test_soap_body_hash_covers_first_body_through_its_close(spark):
     assert got[1].soap_body_hash == hashlib.sha256(b"<soap:Body><x/></soap:Body>").hexdigest()
     assert got[1].response_hash == hashlib.sha256(env.encode()).hexdigest()
     assert got[2].soap_body_hash is None and got[2].matches_logged is False
+
+
+def test_drilldown_over_no_facts_keeps_the_all_row(spark):
+    facts = spark.createDataFrame([], "year int, l_quantity double, l_extendedprice double, l_discount double")
+    rows = cube.drilldown_level(facts, "year").collect()
+    assert len(rows) == 1 and rows[0].is_all and rows[0].facts == 0 and rows[0].quantity is None
