@@ -323,3 +323,12 @@ def compare_xmla_runs(headers: DataFrame, responses: DataFrame, a: str, b: str,
         count_check("latency_diff", latency_diff_by_session(headers, a, b, threshold)),
     ]
     return verdict(checks)
+
+
+def latency_changes_by_model(diff: DataFrame) -> DataFrame:
+    """Per model: how many latency changes passed the threshold each way, and the largest of each."""
+    return diff.groupBy("model_name").agg(
+        F.count_if(F.col("perf_change") == "SLOWER").alias("slower"),
+        F.count_if(F.col("perf_change") == "FASTER").alias("faster"),
+        F.max(F.when(F.col("pct_diff") > 0, F.col("pct_diff"))).alias("max_slowdown_pct"),
+        F.min(F.when(F.col("pct_diff") < 0, F.col("pct_diff"))).alias("max_speedup_pct"))

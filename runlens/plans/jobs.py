@@ -170,6 +170,11 @@ def top_latency_changes(spark: SparkSession, root: str) -> DataFrame:
     return cmp.top_latency_changes(latency_diff_latest(spark, root), 10)
 
 
+def latency_changes_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the SQL latency changes of at least the threshold each way and the largest of each."""
+    return cmp.latency_changes_by_model(latency_diff_latest(spark, root))
+
+
 def compare_sql_runs(spark: SparkSession, root: str) -> DataFrame:
     """Seven-row SQL regression verdict for the baseline and candidate runs."""
     h, d = _archive(spark, root, "sql_headers", "sql_details")

@@ -239,3 +239,26 @@ def test_drilldown_over_no_facts_keeps_the_all_row(spark):
     facts = spark.createDataFrame([], "year int, l_quantity double, l_extendedprice double, l_discount double")
     rows = cube.drilldown_level(facts, "year").collect()
     assert len(rows) == 1 and rows[0].is_all and rows[0].facts == 0 and rows[0].quantity is None
+
+
+def test_approximate_percentiles_hold_their_rank_bound(spark, sf001):
+    import math
+    from collections import defaultdict
+    from runlens.plans import jobs
+    rows = spark.read.parquet(f"{sf001}/sql_headers.parquet").dropDuplicates(["run_id", "execution_id"]).collect()
+    pops = defaultdict(list)
+    for r in rows:
+        if r.status == "SUCCEEDED" and r.duration_ms is not None:
+            pops[(r.run_id, "query", r.query_hash)].append(r.duration_ms)
+            pops[(r.run_id, "run", None)].append(r.duration_ms)
+    for r in jobs.latency_percentiles_approx(spark, sf001).collect():
+        pop = sorted(pops.get((r.run_id, r.level, r.query_hash), []))
+        n = len(pop)
+        for p in (50, 75, 95, 99):
+            v = getattr(r, f"p{p}_ms")
+            if n == 0:
+                assert v is None
+                continue
+            target = math.ceil(p / 100 * n)
+            ranks = [i + 1 for i, x in enumerate(pop) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (r, p)
