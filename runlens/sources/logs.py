@@ -87,7 +87,7 @@ def _evaluate_once(df: DataFrame, keep: list[str], columns: list[Column]) -> Dat
     return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
-def parse_run_log(lines: DataFrame) -> DataFrame:
+def parse_run_log(lines: DataFrame, keep_bad_lines: bool = False) -> DataFrame:
     """One typed row per physical line, flagging lines that do not follow the grammar.
 
     log_ts, level and logger come from a matching prefix even when the rest is
@@ -95,7 +95,9 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     all convert; otherwise ``parse_error`` is true and they are NULL.
 
     The pairs of a well-formed line are read with one JSON parse into a struct
-    of strings, then typed; each step is evaluated once per line.
+    of strings, then typed; each step is evaluated once per line. With
+    ``keep_bad_lines`` a ``bad_line`` column carries the raw text of lines with
+    a parse error, so they can be quarantined without joining back to the log.
     """
     raw_keys = STRING_KEYS + LONG_KEYS + TEXT_KEYS + ["header_ts", RUN_ID_KEY]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in raw_keys])
@@ -103,14 +105,15 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     well_formed = line.rlike(WELL_FORMED)
     prefix = F.regexp_extract(line, PREFIX, 0)
     msg = F.substring(line, F.length(prefix) + 1, F.length(line))
-    matched = _evaluate_once(lines, ["log_file", "line_no"], [
+    carry = ["line"] if keep_bad_lines else []
+    matched = _evaluate_once(lines, ["log_file", "line_no", *carry], [
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 1)).alias("_ts"),
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 2)).alias("_lvl"),
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 3)).alias("_logger"),
         well_formed.alias("_ok"),
         F.when(well_formed, F.from_json(_pairs_as_json(msg), schema, {"allowUnquotedControlChars": "true"}))
         .alias("_kv")])
-    head = ["log_file", "line_no", "_ts", "_lvl", "_logger", "_ok"]
+    head = ["log_file", "line_no", *carry, "_ts", "_lvl", "_logger", "_ok"]
     raw_cols = _evaluate_once(matched, head, [F.nullif(F.col(f"_kv.{k}"), F.lit("")).alias(f"_r_{k}")
                                               for k in raw_keys])  # an empty value is NULL
 
@@ -134,7 +137,10 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     out = [parse_utc(F.col("_ts"), "yyyy-MM-dd HH:mm:ss").alias("log_ts"),
            F.rtrim(F.col("_lvl")).alias("level"), F.col("_logger").alias("logger")]
     out += [F.when(~F.col("_error"), F.col(c)).alias(c) for c in value_cols]
-    return _evaluate_once(flagged, ["log_file", "line_no"], [*out, F.col("_error").alias("parse_error")])
+    out.append(F.col("_error").alias("parse_error"))
+    if keep_bad_lines:
+        out.append(F.when(F.col("_error"), F.col("line")).alias("bad_line"))
+    return _evaluate_once(flagged, ["log_file", "line_no"], out)
 
 
 def candidate_lines(lines: DataFrame, logger: str, kinds: list[str]) -> DataFrame:
@@ -151,7 +157,9 @@ def candidate_lines(lines: DataFrame, logger: str, kinds: list[str]) -> DataFram
 
 def quarantine_log_lines(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Lines that cannot be parsed, with file and line number, raw text unchanged."""
-    parsed = parse_run_log(lines) if parsed is None else parsed
+    parsed = parse_run_log(lines, keep_bad_lines=True) if parsed is None else parsed
+    if "bad_line" in parsed.columns:
+        return parsed.filter("parse_error").select("log_file", "line_no", F.col("bad_line").alias("line"))
     bad = parsed.filter("parse_error").select("log_file", "line_no")
     return lines.join(bad, ["log_file", "line_no"], "left_semi").select("log_file", "line_no", "line")
 

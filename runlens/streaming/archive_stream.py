@@ -47,7 +47,8 @@ def read_line_table_stream(spark: SparkSession, folder: str, file_glob: str | No
 
 
 def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame) -> None:
-    staged = spark.read.parquet(table_dir(root, "_parsed")).join(runs, "run_id", "left_semi").drop("batch_id")
+    staged = (spark.read.parquet(table_dir(root, "_parsed")).join(runs, "run_id", "left_semi")
+              .drop("batch_id", "bad_line"))
     new = {
         "sql_headers": logs.sql_log_headers(staged),
         "sql_details": redact_result_rows(logs.sql_log_details(staged), policy),
@@ -60,7 +61,7 @@ def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame)
 
 def archive_batch(spark: SparkSession, root: str, policy: DataFrame, lines: DataFrame, batch_id: int) -> None:
     """Stage one micro-batch of lines and rebuild the archive runs it touches."""
-    parsed = logs.parse_run_log(spread(lines)).withColumn("batch_id", F.lit(batch_id))
+    parsed = logs.parse_run_log(spread(lines), keep_bad_lines=True).withColumn("batch_id", F.lit(batch_id))
     (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "run_id").parquet(table_dir(root, "_parsed")))
     staged = spark.read.parquet(table_dir(root, "_parsed")).filter(F.col("batch_id") == batch_id)
