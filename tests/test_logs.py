@@ -39,7 +39,7 @@ def _convert(key, value):
     return value
 
 
-def reference_parse(log_file, line_no, line):
+def plain_parse(log_file, line_no, line):
     m = HEAD.match(line)
     ts = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S") if m else None
     head = (log_file, line_no, ts, m.group(2).rstrip() if m else None, m.group(3) if m else None)
@@ -68,10 +68,10 @@ def reference_parse(log_file, line_no, line):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, folder):
+def test_parse_matches_plain_reader(spark, folder):
     path = f"{data_dir() / folder}/run_log_lines.parquet"
     rows = pq.read_table(path).to_pylist()
-    want = canon_rows([reference_parse(r["log_file"], r["line_no"], r["line"]) for r in rows])
+    want = canon_rows([plain_parse(r["log_file"], r["line_no"], r["line"]) for r in rows])
     got = spark_rows(logs.parse_run_log(spark.read.parquet(path)).select(*logs.PARSED_COLUMNS))
     assert got == want
 
@@ -98,7 +98,7 @@ def test_parse_odd_lines(spark):
     assert not got[7].parse_error and got[7].row_text == "hi" and got[7].level == "WARN"
 
 
-def _reference_split(parsed, logger, kind, keys, columns):
+def _plain_split(parsed, logger, kind, keys, columns):
     best = {}
     for r in parsed:
         d = dict(zip(logs.PARSED_COLUMNS, r))
@@ -120,8 +120,8 @@ def _reference_split(parsed, logger, kind, keys, columns):
 ])
 def test_split_keeps_last_line_per_key(spark, sf001, name, logger, kind, keys, columns):
     rows = pq.read_table(f"{sf001}/run_log_lines.parquet").to_pylist()
-    parsed = [reference_parse(r["log_file"], r["line_no"], r["line"]) for r in rows]
-    want = _reference_split(parsed, logger, kind, keys, columns)
+    parsed = [plain_parse(r["log_file"], r["line_no"], r["line"]) for r in rows]
+    want = _plain_split(parsed, logger, kind, keys, columns)
     got = spark_rows(getattr(jobs, name)(spark, sf001).select(*columns))
     assert got == want
 

@@ -1,4 +1,4 @@
-"""Small hand-written cases for the semantics that are easy to get wrong."""
+"""Small hand-written cases for the semantics that are easy to get wrong; all rows here are made up for the tests."""
 
 from __future__ import annotations
 
