@@ -262,3 +262,14 @@ def test_approximate_percentiles_hold_their_rank_bound(spark, sf001):
             target = math.ceil(p / 100 * n)
             ranks = [i + 1 for i, x in enumerate(pop) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (r, p)
+
+
+def test_timestamp_fingerprints_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 6, 1, 12, 0, tzinfo=UTC),)], "t timestamp")
+    hashes = []
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        hashes.append(fingerprint.fingerprint_rows(df, ["t"]).first().row_hash)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert hashes[0] == hashes[1]
+    assert hashes[0] == hashlib.sha256(b'["2024-06-01T12:00:00.000000Z"]').hexdigest()
