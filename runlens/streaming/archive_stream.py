@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from runlens.operators.redact import redact_responses, redact_result_rows
 from runlens.plans.runtime import spread
 from runlens.sources import logs
-from runlens.sources.archive import read_archive, table_dir, write_runs
+from runlens.sources.archive import read_archive, replace_runs, table_dir
 from runlens.sources.tables import RUN_LOG_LINES, SCHEMAS
 
 ARCHIVE_OUTPUTS = ("sql_headers", "sql_details", "xmla_headers", "xmla_responses")
@@ -55,8 +55,9 @@ def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame)
         "xmla_headers": logs.xmla_log_headers(staged),
         "xmla_responses": redact_responses(logs.xmla_log_responses(staged), policy),
     }
-    for name, df in new.items():
-        write_runs(df.select(*SCHEMAS[name].fieldNames()), table_dir(root, name))
+    # each protocol's tables are replaced together; a run logged by one protocol leaves the other's alone
+    replace_runs(spark, root, {n: new[n] for n in ("sql_headers", "sql_details")})
+    replace_runs(spark, root, {n: new[n] for n in ("xmla_headers", "xmla_responses")})
 
 
 def archive_batch(spark: SparkSession, root: str, policy: DataFrame, lines: DataFrame, batch_id: int) -> None:

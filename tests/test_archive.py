@@ -97,3 +97,25 @@ def test_compare_logged_runs_reruns_to_same_verdict(spark, sf001):
     a = sorted(tuple(r) for r in jobs.compare_logged_runs(spark, sf001).collect())
     b = sorted(tuple(r) for r in jobs.compare_logged_runs(spark, sf001).collect())
     assert a == b and len(a) == 8
+
+
+def test_reloaded_run_without_detail_lines_loses_its_old_details(spark, sf0001):
+    from runlens.sources.tables import SQL_DETAILS, SQL_HEADERS
+    out = tempfile.mkdtemp(prefix="archive-")
+    # made-up archive rows and log lines for the test: run 'r1' is archived with one detail row,
+    # then reloaded from a log holding only its header; run 'r2' is not in the log
+    headers = spark.createDataFrame([("r1", "m", "q", None, "h", "SUCCEEDED", 1, 1, "t", 1, None, 5),
+                                     ("r2", "m", "q", None, "h", "SUCCEEDED", 1, 1, "t", 1, None, 5)], SQL_HEADERS)
+    details = spark.createDataFrame([("r1", "m", "q", None, "h", "SUCCEEDED", 1, 1, 1, "x", "raw"),
+                                     ("r2", "m", "q", None, "h", "SUCCEEDED", 1, 1, 1, "x", "raw")], SQL_DETAILS)
+    archive.seed_archive(spark, out, {"sql_headers": headers, "sql_details": details})
+    line = ("2024-06-01 00:00:01 INFO  SqlLogger:5 - kind='header' runId='r1' execution_id='9' model='m' "
+            "query_name='q' query_hash='h' status='FAILED' session_id='1' test_name='t' concurrent_users='1' ")
+    lines = spark.createDataFrame([("f", 1, line)], "log_file string, line_no bigint, line string")
+    counts = {(r.table_name, r.run_id): r.rows for r in archive.load_logs(
+        spark, lines, read_table(spark, sf0001, "redaction_policy"), out, "sql").collect()}
+    assert counts == {("sql_headers", "r1"): 1, ("sql_details", "r1"): 0}
+    d = archive.read_archive(spark, out, "sql_details")
+    assert {r.run_id for r in d.collect()} == {"r2"}
+    h = archive.read_archive(spark, out, "sql_headers")
+    assert sorted((r.run_id, r.execution_id) for r in h.collect()) == [("r1", 9), ("r2", 1)]
