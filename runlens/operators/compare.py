@@ -133,13 +133,13 @@ def _anti_by_hash(rows_a: DataFrame, hashes_b: DataFrame, hash_col: str) -> Data
 def symmetric_hash_diff(a_rows: DataFrame, b_rows: DataFrame, hash_col: str) -> DataFrame:
     """Distinct rows of each side whose hash occurs nowhere on the other side (NULL never matches).
 
-    Each side is deduplicated before the anti join, and the other side is
-    reduced to its distinct hashes, so a hot hash costs one row per side.
+    The other side is reduced to its distinct hashes (partially aggregated, so
+    a hot hash costs one row per task); each side's rows then pass one anti
+    join, and only the few rows that differ are deduplicated.
     """
-    da, db = a_rows.dropDuplicates(), b_rows.dropDuplicates()
     ha = a_rows.select(F.col(hash_col).alias("_h")).filter(F.col("_h").isNotNull()).distinct()
     hb = b_rows.select(F.col(hash_col).alias("_h")).filter(F.col("_h").isNotNull()).distinct()
-    return _anti_by_hash(da, hb, hash_col).unionByName(_anti_by_hash(db, ha, hash_col)).dropDuplicates()
+    return _anti_by_hash(a_rows, hb, hash_col).unionByName(_anti_by_hash(b_rows, ha, hash_col)).dropDuplicates()
 
 
 def _row_diff_columns() -> list:
