@@ -42,19 +42,30 @@ LATENCY_THRESHOLD = 70
 
 # --- harvest -----------------------------------------------------------------------------------
 
+def _harvest_and_extract(spark: SparkSession, result: DataFrame, name: str, by: tuple[str, ...]) -> DataFrame:
+    """Store the harvest once, write its extracts from the stored rows, and return them.
+
+    The history is scanned and aggregated once; the stored table also cuts the
+    lineage, so a lost executor recomputes from it, not from the history.
+    """
+    folder = fresh_folder(spark, name)
+    result.write.parquet(folder + "/harvest")
+    stored = spark.read.parquet(folder + "/harvest")
+    hv.write_query_extracts(stored, folder + "/files", by=by)
+    return stored
+
+
 def harvest_workload(spark: SparkSession, root: str) -> DataFrame:
     """Distinct successful user queries of all languages and cubes; writes one extract per cube and language."""
     result = hv.harvest_queries(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS, min_length=1)
-    hv.write_query_extracts(result, fresh_folder(spark, "extracts"))
-    return result
+    return _harvest_and_extract(spark, result, "extracts", ("cube_name", "query_language"))
 
 
 def harvest_workload_long_texts(spark: SparkSession, root: str) -> DataFrame:
     """MDX queries longer than 100 characters for every cube; writes one extract per cube."""
     result = hv.harvest_queries(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS, min_length=100,
                                 language="mdx")
-    hv.write_query_extracts(result, fresh_folder(spark, "extracts-mdx"), by=("cube_name",))
-    return result
+    return _harvest_and_extract(spark, result, "extracts-mdx", ("cube_name",))
 
 
 def harvest_by_execution(spark: SparkSession, root: str) -> DataFrame:
