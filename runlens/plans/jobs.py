@@ -285,11 +285,12 @@ def merge_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     return archive.merge_runs(read_table(spark, root, "sql_headers"), fresh)
 
 
-def _load_protocol(spark: SparkSession, root: str, protocol: str, archive_root: str) -> DataFrame:
+def _load_protocol(spark: SparkSession, root: str, protocol: str, archive_root: str,
+                   parsed: DataFrame | None = None) -> DataFrame:
     names = archive.PROTOCOL_TABLES[protocol]
     archive.seed_archive(spark, archive_root, {n: read_table(spark, root, n) for n in names})
     return archive.load_logs(spark, spread(_lines(spark, root)), read_table(spark, root, "redaction_policy"),
-                             archive_root, protocol)
+                             archive_root, protocol, parsed=parsed)
 
 
 def archive_sql_log(spark: SparkSession, root: str) -> DataFrame:
@@ -305,11 +306,11 @@ def archive_xmla_log(spark: SparkSession, root: str) -> DataFrame:
 def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
     """Archive the SQL logs, then the seven-check verdict for the two logged runs."""
     archive_root = fresh_folder(spark, "archive")
-    _load_protocol(spark, root, "sql", archive_root).collect()  # a handful of (table, run) counts
+    parsed = archive.stage_parsed(spark, spread(_lines(spark, root)), archive_root)  # parsed once, used twice
+    _load_protocol(spark, root, "sql", archive_root, parsed).collect()  # a handful of (table, run) counts
     h = archive.read_archive(spark, archive_root, "sql_headers")
     d = archive.read_archive(spark, archive_root, "sql_details")
-    parity_logs = logs.count_parity_logs(_parsed(spark, root, "SqlLogger", ("header", "detail")), LOGGED_RUN_A,
-                                        LOGGED_RUN_B)
+    parity_logs = logs.count_parity_logs(parsed, LOGGED_RUN_A, LOGGED_RUN_B)
     extra = cmp.check("count_parity_logs", parity_logs.agg(
         F.when(F.bool_and("table_passed"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("violations")))
     return cmp.compare_sql_runs(h, d, LOGGED_RUN_A, LOGGED_RUN_B, LATENCY_THRESHOLD, extra_checks=[extra])
