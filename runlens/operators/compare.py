@@ -291,34 +291,54 @@ def verdict(checks: list[DataFrame]) -> DataFrame:
                     (v == 0).alias("passed"))
 
 
+def _parity_checks(tables: dict[str, DataFrame], a: str, b: str, names: dict[str, str], per_model: bool) -> list:
+    if per_model:
+        per = count_parity_per_model(tables, a, b)
+        return [count_check(check_name, per.filter((F.col("table_name") == t) & ~F.col("passed")))
+                for t, check_name in names.items()]
+    parity = count_parity(tables, a, b)
+    return [check(check_name, parity_violations(parity, t)) for t, check_name in names.items()]
+
+
 def compare_sql_runs(headers: DataFrame, details: DataFrame, a: str, b: str, threshold: float = 70,
-                     extra_checks: list[DataFrame] = ()) -> DataFrame:
-    """The SQL regression verdict: failures, status, count parity, result and latency checks."""
+                     extra_checks: list[DataFrame] = (), per_model: bool = False, strict: bool = False,
+                     match_load: bool = False) -> DataFrame:
+    """The SQL regression verdict: failures, status, count parity, result and latency checks.
+
+    Options: ``per_model`` checks count parity model by model (violations are
+    the models whose counts differ); ``strict`` counts (query, row hash)
+    groups whose occurrences differ instead of hashes missing from the other
+    run; ``match_load`` compares latencies only at equal load levels.
+    """
     headers, details = select_runs(headers, a, b), select_runs(details, a, b)
-    parity = count_parity({"sql_headers": headers, "sql_details": details}, a, b)
+    parity = _parity_checks({"sql_headers": headers, "sql_details": details}, a, b,
+                            {"sql_headers": "count_parity_headers", "sql_details": "count_parity_details"},
+                            per_model)
+    rows = row_diff_strict(details, a, b) if strict else row_diff(details, a, b)
     checks = [
         count_check("failed_queries", failed_queries(headers, a, b)),
         check("status_diff", status_diff_collapsed(details, a, b).agg(F.sum("pair_count").alias("violations"))
               .fillna(0)),
-        check("count_parity_headers", parity_violations(parity, "sql_headers")),
-        check("count_parity_details", parity_violations(parity, "sql_details")),
-        count_check("row_diff", row_diff(details, a, b)),
-        count_check("latency_diff", latency_diff_latest(headers, a, b, threshold)),
+        *parity,
+        count_check("row_diff", rows),
+        count_check("latency_diff", latency_diff_latest(headers, a, b, threshold, match_load)),
         *extra_checks,
     ]
     return verdict(checks)
 
 
-def compare_xmla_runs(headers: DataFrame, responses: DataFrame, a: str, b: str, threshold: float = 70) -> DataFrame:
+def compare_xmla_runs(headers: DataFrame, responses: DataFrame, a: str, b: str, threshold: float = 70,
+                      per_model: bool = False) -> DataFrame:
     """The XMLA regression verdict: failures, status, count parity, response and per-session latency checks."""
     headers, responses = select_runs(headers, a, b), select_runs(responses, a, b)
-    parity = count_parity({"xmla_headers": headers, "xmla_responses": responses}, a, b)
+    parity = _parity_checks({"xmla_headers": headers, "xmla_responses": responses}, a, b,
+                            {"xmla_headers": "count_parity_headers", "xmla_responses": "count_parity_responses"},
+                            per_model)
     checks = [
         count_check("failed_queries", failed_queries(headers, a, b)),
         check("status_diff", status_diff_collapsed(headers, a, b).agg(F.sum("pair_count").alias("violations"))
               .fillna(0)),
-        check("count_parity_headers", parity_violations(parity, "xmla_headers")),
-        check("count_parity_responses", parity_violations(parity, "xmla_responses")),
+        *parity,
         count_check("response_diff", response_diff(responses, a, b)),
         count_check("latency_diff", latency_diff_by_session(headers, a, b, threshold)),
     ]

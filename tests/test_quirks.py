@@ -273,3 +273,14 @@ def test_timestamp_fingerprints_ignore_the_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert hashes[0] == hashes[1]
     assert hashes[0] == hashlib.sha256(b'["2024-06-01T12:00:00.000000Z"]').hexdigest()
+
+
+def test_count_parity_two_models_fails_and_passes_per_model(spark):
+    # made-up archive rows for the test: two models with equal counts in each run
+    rows = [(run, m, "q", None, "h", "SUCCEEDED", 1, i, "t", 1, dt.datetime(2024, 6, 1, tzinfo=UTC), 5)
+            for run in ("a", "b") for i, m in enumerate(["m1", "m2"])]
+    h = spark.createDataFrame(rows, SQL_HEADERS)
+    d = spark.createDataFrame([], SQL_DETAILS)
+    plain = {r.check_name: r.violations for r in cmp.compare_sql_runs(h, d, "a", "b").collect()}
+    per = {r.check_name: r.violations for r in cmp.compare_sql_runs(h, d, "a", "b", per_model=True).collect()}
+    assert plain["count_parity_headers"] == 4 and per["count_parity_headers"] == 0
