@@ -119,13 +119,15 @@ def run_timeline(headers: DataFrame, max_points: int = 1000) -> DataFrame:
                     .alias("bucket_start"), "executions", "failures", "mean_ms")
 
 
-def observed_concurrency(headers: DataFrame, blocks: int = 1024) -> DataFrame:
+def observed_concurrency(headers: DataFrame, blocks: int = 1024, rows_per_block: int = 1_000_000) -> DataFrame:
     """Executions in flight per run at every instant the number changes, with the running peak.
 
     An execution is in flight during [header_ts, header_ts + duration_ms); zero
     and NULL durations never count. Starts and ends at one instant net out.
     The running sum over time is computed per time block and offset by the
-    totals of earlier blocks, so no task holds a whole run.
+    totals of earlier blocks, so no task holds a whole run. A run is cut into
+    at least ``blocks`` blocks, more when it has many instants, so a block
+    holds about ``rows_per_block`` instants or fewer on average.
     """
     e = executions(headers).filter(F.col("duration_ms") > 0).select(
         "run_id", F.unix_micros("header_ts").alias("_s"), (F.col("duration_ms") * 1000).alias("_d"))
@@ -134,8 +136,10 @@ def observed_concurrency(headers: DataFrame, blocks: int = 1024) -> DataFrame:
         F.struct((F.col("_s") + F.col("_d")).alias("t"), F.lit(-1).alias("d")))).alias("ev"))
     net = (deltas.groupBy("run_id", F.col("ev.t").alias("t")).agg(F.sum("ev.d").alias("net"))
            .filter(F.col("net") != 0))
-    span = broadcast_small(net.groupBy("run_id").agg(F.min("t").alias("_t0"), F.max("t").alias("_t1")))
-    nb = F.lit(blocks)
+    span = broadcast_small(net.groupBy("run_id").agg(
+        F.min("t").alias("_t0"), F.max("t").alias("_t1"),
+        F.greatest(F.lit(blocks), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block))).cast("long").alias("_nb")))
+    nb = F.col("_nb")
     blocked = net.join(span, "run_id").withColumn(
         "block", F.floor((F.col("t") - F.col("_t0")) * nb / (F.col("_t1") - F.col("_t0") + 1)).cast("long"))
     w_in = Window.partitionBy("run_id", "block").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)

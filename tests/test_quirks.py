@@ -284,3 +284,10 @@ def test_count_parity_two_models_fails_and_passes_per_model(spark):
     plain = {r.check_name: r.violations for r in cmp.compare_sql_runs(h, d, "a", "b").collect()}
     per = {r.check_name: r.violations for r in cmp.compare_sql_runs(h, d, "a", "b", per_model=True).collect()}
     assert plain["count_parity_headers"] == 4 and per["count_parity_headers"] == 0
+
+
+def test_observed_concurrency_does_not_depend_on_blocking(spark, sf0001):
+    h = spark.read.parquet(f"{sf0001}/sql_headers.parquet")
+    coarse = sorted(tuple(r) for r in stats.observed_concurrency(h, blocks=1).collect())
+    fine = sorted(tuple(r) for r in stats.observed_concurrency(h, blocks=64, rows_per_block=3).collect())
+    assert coarse == fine and len(coarse) > 0
