@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.exprs import cents, price_tier, sum_money, tier_label
-from runlens.plans.runtime import broadcast_small
+from runlens.plans.runtime import broadcast_small, has_at_most
 
 MEASURES = ["facts", "quantity", "revenue", "avg_price", "net_per_unit"]
 
@@ -116,11 +116,14 @@ def order_attributes(orders: DataFrame, customer: DataFrame, nation: DataFrame,
     Nation and region are tiny and broadcast after a size check; customer is
     joined to orders once, so the fact table is shuffled only for one join.
     """
-    geo = (broadcast_small(nation.select("n_nationkey", "n_name", "n_regionkey"))
-           .join(broadcast_small(region.select("r_regionkey", "r_name")),
-                 F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+    nat = nation.select("n_nationkey", "n_name", "n_regionkey")
+    reg = region.select("r_regionkey", "r_name")
+    # a many-to-one join keeps the nation rows, so two small inputs give a small geography
+    small = has_at_most(nat) and has_at_most(reg)
+    hint = F.broadcast if small else (lambda df: df)
+    geo = nat.join(hint(reg), F.col("n_regionkey") == F.col("r_regionkey"), "left")
     cust = customer.select("c_custkey", "c_nationkey", "c_mktsegment").join(
-        broadcast_small(geo), F.col("c_nationkey") == F.col("n_nationkey"), "left")
+        hint(geo), F.col("c_nationkey") == F.col("n_nationkey"), "left")
     return (orders.select("o_orderkey", "o_custkey", "o_orderpriority")
             .join(cust, F.col("o_custkey") == F.col("c_custkey"), "left")
             .select("o_orderkey", F.col("r_name").alias("region"), F.col("n_name").alias("nation"),

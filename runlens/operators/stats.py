@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.plans.runtime import broadcast_small
 
 PERCENTILES = (50, 75, 95, 99)
 BAND_LIMITS = (1000, 6000)
@@ -107,7 +106,8 @@ def _run_span(e: DataFrame, ts_us: Column) -> DataFrame:
 def run_timeline(headers: DataFrame, max_points: int = 1000) -> DataFrame:
     """Executions, failures and mean latency per run in at most ``max_points`` equal time buckets."""
     e = executions(headers).withColumn("_us", F.unix_micros("header_ts"))
-    span = broadcast_small(_run_span(e, F.col("_us")))
+    # one row per run: adaptive execution broadcasts it from its measured size
+    span = _run_span(e, F.col("_us"))
     width = F.ceil((F.col("_t1") - F.col("_t0") + 1) / F.lit(max_points)).cast("long")
     j = e.join(span, "run_id").withColumn("_w", width)
     j = j.withColumn("bucket", F.floor((F.col("_us") - F.col("_t0")) / F.col("_w")).cast("long"))
@@ -136,7 +136,7 @@ def observed_concurrency(headers: DataFrame, blocks: int = 1024, rows_per_block:
         F.struct((F.col("_s") + F.col("_d")).alias("t"), F.lit(-1).alias("d")))).alias("ev"))
     net = (deltas.groupBy("run_id", F.col("ev.t").alias("t")).agg(F.sum("ev.d").alias("net"))
            .filter(F.col("net") != 0))
-    span = broadcast_small(net.groupBy("run_id").agg(
+    span = (net.groupBy("run_id").agg(
         F.min("t").alias("_t0"), F.max("t").alias("_t1"),
         F.greatest(F.lit(blocks), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block))).cast("long").alias("_nb")))
     nb = F.col("_nb")

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension and policy tables up to this estimated size may be broadcast to every task.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Dimension and policy tables up to this many rows may be broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,24 +36,21 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes (from file sizes; an upper bound without
-    column statistics), or None when the plan cannot say."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # a session without plan access gives no estimate
-        return None
+def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its estimated size is within ``max_bytes``.
+def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it within ``max_rows``.
 
-    The estimate comes from the plan (file sizes), so checking costs no job;
-    a side without an estimate or above the bound is left to the planner,
-    which shuffles it like any other join input.
+    For dimension-like inputs (nations, regions, a policy, member groups): the
+    count reads at most ``max_rows + 1`` rows. A larger side is left to the
+    planner, which shuffles it like any other join input; sides that are
+    small only after an aggregation are left to adaptive execution, which
+    broadcasts them from their measured size.
     """
-    size = estimated_bytes(df)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def spread(df: DataFrame) -> DataFrame:
