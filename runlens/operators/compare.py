@@ -188,9 +188,21 @@ def response_diff(responses: DataFrame, a: str, b: str) -> DataFrame:
 # --- joined view and latency -----------------------------------------------------------------------------
 
 def join_headers_details(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Each execution header with each of its result rows; executions without rows are kept."""
+    """Each execution header with each of its result rows; executions without rows are kept.
+
+    Written as an inner join plus the headers that have no detail rows, which
+    is the left join's result: one execution may return a large share of all
+    result rows, and adaptive execution can split such a skewed key on either
+    side of an inner join, while a left join can only split its left side.
+    """
     d = details.select(F.col("run_id").alias("_r"), F.col("execution_id").alias("_e"), "rownumber", "row_hash")
-    j = headers.join(d, (headers["run_id"] == d["_r"]) & (headers["execution_id"] == d["_e"]), "left")
+    keys = (headers["run_id"] == d["_r"]) & (headers["execution_id"] == d["_e"])
+    matched = headers.join(d, keys, "inner").drop("_r", "_e")
+    detail_keys = d.select("_r", "_e").distinct()
+    lonely = (headers.join(detail_keys, (headers["run_id"] == detail_keys["_r"])
+                           & (headers["execution_id"] == detail_keys["_e"]), "left_anti")
+              .withColumn("rownumber", F.lit(None).cast("long")).withColumn("row_hash", F.lit(None).cast("string")))
+    j = matched.unionByName(lonely)
     return j.select(
         F.concat(F.col("run_id"), F.lit(":"), F.col("execution_id").cast("string")).alias("run_key"),
         "run_id", "model", "query_name", "source_query_id", "query_hash", "status", "session_id", "execution_id",
