@@ -65,3 +65,25 @@ def test_log_files_read_whole_with_line_numbers(spark):
         fh.write("first\n\nthird")
     got = sorted((r.line_no, r.line) for r in logs.read_log_files(spark, folder).collect())
     assert got == [(1, "first"), (2, ""), (3, "third")]
+
+
+def test_text_log_files_stream_like_a_batch_load(spark, sf0001):
+    from runlens.sources import archive
+    from runlens.sources.archive import read_archive
+    # log files written for the test from the sample lines, one text file per log
+    lines = read_table(spark, sf0001, "run_log_lines")
+    landing = tempfile.mkdtemp(prefix="logs-")
+    files = sorted(r.log_file for r in lines.select("log_file").distinct().collect())
+    for i, f in enumerate(files):
+        text = "\n".join(r.line for r in lines.filter(F.col("log_file") == f).orderBy("line_no").collect())
+        with open(f"{landing}/log-{i}.log", "w", encoding="utf-8") as fh:
+            fh.write(text + "\n")
+    policy = read_table(spark, sf0001, "redaction_policy")
+    out = tempfile.mkdtemp(prefix="stream-archive-")
+    q = archive_stream.archive_stream(archive_stream.read_log_stream(spark, landing), policy, out, out + "/_ck")
+    q.awaitTermination()
+    batch = tempfile.mkdtemp(prefix="batch-archive-")
+    archive.load_logs(spark, logs.read_log_files(spark, landing), policy, batch, "sql").collect()
+    for name in ("sql_headers", "sql_details"):
+        assert spark_rows(read_archive(spark, out, name)) == spark_rows(read_archive(spark, batch, name))
+    assert read_archive(spark, out, "sql_headers").count() > 0
