@@ -192,6 +192,12 @@ def compare_sql_runs(spark: SparkSession, root: str) -> DataFrame:
     return cmp.compare_sql_runs(h, d, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
 
 
+def compare_sql_runs_per_model(spark: SparkSession, root: str) -> DataFrame:
+    """The SQL verdict with count parity checked model by model, for runs that cover several models."""
+    h, d = _archive(spark, root, "sql_headers", "sql_details")
+    return cmp.compare_sql_runs(h, d, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD, per_model=True)
+
+
 def compare_xmla_runs(spark: SparkSession, root: str) -> DataFrame:
     """Seven-row XMLA regression verdict for the baseline and candidate runs."""
     h, r = _archive(spark, root, "xmla_headers", "xmla_responses")

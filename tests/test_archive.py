@@ -119,3 +119,10 @@ def test_reloaded_run_without_detail_lines_loses_its_old_details(spark, sf0001):
     assert {r.run_id for r in d.collect()} == {"r2"}
     h = archive.read_archive(spark, out, "sql_headers")
     assert sorted((r.run_id, r.execution_id) for r in h.collect()) == [("r1", 9), ("r2", 1)]
+
+
+def test_per_model_verdict_counts_models_with_different_counts(spark, sf001):
+    v = {r.check_name: r.violations for r in jobs.compare_sql_runs_per_model(spark, sf001).collect()}
+    per = jobs.count_parity_per_model(spark, sf001)
+    for table, check in (("sql_headers", "count_parity_headers"), ("sql_details", "count_parity_details")):
+        assert v[check] == per.filter((F.col("table_name") == table) & ~F.col("passed")).count()
