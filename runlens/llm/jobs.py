@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import decontaminate, mixing, quality, simhash, token_codes
+from runlens.llm import chat, decontaminate, mixing, pii, quality, sharding, simhash, token_codes, toxicity
 from runlens.plans.runtime import fresh_folder
 from runlens.sources.tables import read_table
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE, MIX_REPEAT = 1.5, 2.0
-GOOD_QUALITY = 0.7
+GOOD_QUALITY, TOXIC = 0.7, 0.3
+SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+# Surrogates can be traced by whoever has the key: set SURROGATE_KEY to a secret before sharing texts.
+DEFAULT_SURROGATE_KEY = "not secret"
 
 
 def held_out() -> Column:
@@ -69,3 +72,36 @@ def write_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Position, length and checksum of every document's token ids in the written files."""
     return write_tokens(spark, read_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, with its size and text checksum as placed there."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard_documents(read_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of being toxic for every document, and whether its label was held out."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit_toxicity(training_rows(spark, root, docs, "toxic"))
+    return model.score(docs, ["doc_id"]).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations as training examples and describe each as read back from them."""
+    back = chat.restore_conversations(chat.expand_replies(turns))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("replies", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed, 256).alias("turns_sha256"),
+                       F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.col("formatted_chars").cast("long").alias("formatted_chars"))
+
+
+def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and how many values were replaced."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", DEFAULT_SURROGATE_KEY))
