@@ -128,7 +128,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     between = F.split("text", ANY, -1)
     text = F.array_join(F.flatten(F.zip_with(between, matches, lambda a, v: F.array(a, F.coalesce(F.col("_new")[v], v, F.lit(""))))), "")
-    return docs.join(maps, "_text", "left").select(
+    # The replacements grow with the texts, so they are joined by sorting at every size, never broadcast.
+    return docs.join(maps.hint("merge"), "_text", "left").select(
         *[F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c)
           for c in docs.columns if c != "_text"],
         F.when(F.col("_new").isNull(), 0).otherwise(F.size(matches)).cast("long").alias("n_replaced"))
