@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 # A block closes once it has this many tokens; documents are never split.
 BLOCK_TOKENS = 1 << 18
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_500_000
 RANK_STEP = 512
+GROUP_CHARS = 1 << 20
 
 FILE_SCHEMA = ("part int, block int, tokens long, doc_ids array<long>, lengths array<long>, "
                "widths array<int>, chunks array<binary>, more array<binary>, ranks array<binary>")
@@ -102,46 +104,89 @@ def decode_ids(block) -> np.ndarray:
     return values
 
 
+def _core(word: bytes) -> tuple[bytes, bytes]:
+    """The word in lower case, and a full stop or comma at its end."""
+    if not word.isascii():
+        return word, b""
+    word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in b".," and word[-2:-1].isalpha() else (word, b"")
+
+
 class TextEncoder:
     """Encodes texts word by word with a ``tokenizers`` file, remembering the ids of words seen.
 
-    For tokenizers that split at white space and drop it: then the ids of a text are those of its
-    words in turn.
+    For tokenizers that lower-case, drop white space, part letters from marks and have a suffix for
+    word ends: then the ids of a text are those of its words in turn.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        return b"".join(map(self.known.__getitem__, words))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [text.encode().split() for text in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = {b"": b""}
+        new = words.difference(self.known)
+        cores = {word: _core(word) for word in new}
+        self._learn(list({part for core in cores.values() for part in core}.difference(self.known)))
+        self.known.update((word, self.known[core] + self.known[end]) for word, (core, end) in cores.items())
+        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+
+    def _learn(self, words: list[bytes], together: int = 500) -> None:
+        """Calls are dear, so words of letters alone are encoded in long rows: each ends with its first word-end token."""
+        alone = [w for w in words if not w.decode().isalpha()]
+        letters = list(set(words).difference(alone))
+        rows = [letters[i:i + together] for i in range(0, len(letters), together)]
+        for row, ids in zip(rows, self._ids([b" ".join(row) for row in rows])):
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) != len(row):  # a letter that the tokenizer's normal form takes apart
+                alone += row
+                continue
+            data = ids.tobytes()
+            self.known.update((word, data[4 * start:4 * end]) for word, start, end in zip(row, [0, *ends], ends))
+        self.known.update((word, ids.tobytes()) for word, ids in zip(alone, self._ids(alone)))
+
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
 
 
 text_encoder = lru_cache(maxsize=2)(TextEncoder)
 
 
-def _blocks(rows: Iterable[tuple[int | None, str | None]], path: str, end_id: int) -> Iterable[dict]:
+def _encoded(rows: Iterable[tuple[int | None, str | None]], path: str, end_id: int) -> Iterable[tuple[int | None, bytes]]:
+    """Each document's ids; texts are encoded in groups of about a megabyte."""
     encoder, end = text_encoder(path), np.array([end_id], "<u4").tobytes()
+    group, size = [], 0
+    for row in chain(rows, [None]):
+        if row is not None:
+            group.append(row)
+            size += len(row[1] or "")
+        if group and (row is None or size >= GROUP_CHARS):
+            for (doc_id, _), ids in zip(group, encoder.encode([text or "" for _, text in group])):
+                yield doc_id, ids + end
+            group, size = [], 0
+
+
+def _blocks(documents: Iterable[tuple[int | None, bytes]]) -> Iterable[dict]:
     ids, texts, size = [], [], 0
 
     def block() -> dict:
         tokens = np.frombuffer(b"".join(texts), "<u4")
         return {"tokens": len(tokens), "doc_ids": ids, "lengths": [len(t) // 4 for t in texts]} | encode_ids(tokens)
 
-    for doc_id, text in rows:
+    for doc_id, encoded in documents:
         ids.append(doc_id)
-        texts.append(encoder.encode(text or "") + end)
-        size += len(texts[-1]) // 4
+        texts.append(encoded)
+        size += len(encoded) // 4
         if size >= BLOCK_TOKENS:
             yield block()
             ids, texts, size = [], [], 0
@@ -159,7 +204,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, out: str, end_id: in
     def run(batches):
         part = TaskContext.get().partitionId()
         rows = ((i.as_py(), t.as_py()) for b in batches for i, t in zip(b.column(0), b.column(1)))
-        for number, block in enumerate(_blocks(rows, tokenizer_path, end_id)):
+        for number, block in enumerate(_blocks(_encoded(rows, tokenizer_path, end_id))):
             yield pa.RecordBatch.from_pylist([{"part": part, "block": number} | block], schema=_ARROW)
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
