@@ -1,6 +1,7 @@
 """Run one named job from the command line.
 
     python -m runlens <job> <table_root> [--out PATH] [--rows N]
+    python -m runlens compare_sql_runs <table_root> --runs RUN_A,RUN_B --threshold 50
 
 Without --out the first rows are printed; with it the result is written as
 parquet. ``python -m runlens --list`` names the jobs.
@@ -13,13 +14,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from runlens.operators.compare import parse_run_list
 from runlens.plans import jobs
 
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "root"])
+                  and list(inspect.signature(fn).parameters) [:2] == ["spark", "root"])
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for each input table")
     parser.add_argument("--out", help="write the result as parquet here instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
+    parser.add_argument("--runs", type=parse_run_list, default=[], help="the runs to compare, as A,B, for jobs that compare runs")
+    parser.add_argument("--threshold", type=float, help="percent of latency change to report, for jobs that compare latency")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -36,8 +40,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.root:
         parser.error("give a job from --list and a table folder")
+    given = dict(zip(("run_a", "run_b"), args.runs)) | ({} if args.threshold is None else {"threshold": args.threshold})
+    job = getattr(jobs, args.job)
+    if len(args.runs) > 2 or not given.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take these runs or this threshold")
     spark = SparkSession.builder.appName(f"runlens-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = job(spark, args.root, **given)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -64,14 +64,14 @@ def sum_money(c: str | Column, scale: int = 2) -> Column:
 def pct_change(a: str | Column, b: str | Column) -> Column:
     """(b - a) / a x 100, rounded half away from zero to two decimals, as a double.
 
-    Computed exactly in integer hundredths, sign(b-a) * floor((20000|b-a| + a) / 2a),
-    in decimal arithmetic so no double rounding can creep in. NULL when a is 0 or
+    Computed exactly in integer hundredths, sign(b-a) * ((20000|b-a| + a) div 2a),
+    by integer division so no double rounding can creep in. NULL when a is 0 or
     either side is NULL.
     """
     a, b = col_of(a).cast("decimal(38,0)"), col_of(b).cast("decimal(38,0)")
     d = b - a
-    hundredths = F.signum(d) * F.floor((F.abs(d) * F.lit(20000) + a) / (a * F.lit(2)))
-    return F.when((a != 0) & b.isNotNull(), (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("double"))
+    size = F.call_function("div", F.abs(d) * F.lit(20000) + a, F.nullif(a, F.lit(0)) * F.lit(2)).cast("decimal(38,0)")
+    return F.when((a != 0) & b.isNotNull(), (F.when(d < 0, -size).otherwise(size) / F.lit(100)).cast("double"))
 
 
 def perf_change(pct: str | Column) -> Column:

@@ -17,10 +17,13 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.exprs import micros, utc_literal
+from runlens.plans.runtime import fresh_folder
 
 # Texts with these prefixes are server-internal: member lookups and statements without rows.
 MEMBER_LOOKUP_PREFIX = "/* Virtual query to get the members of a level */"
@@ -114,17 +117,27 @@ def write_query_extracts(harvest: DataFrame, path: str, by: tuple[str, ...] = ("
     """Write one query extract per cube and language, records ordered by text.
 
     Records are (query_name, source_query_id, query_text) CSV with a header,
-    doubled quotes and multi-line texts, ready to be read back as a catalog.
-    Each extract is one file: its rows are the distinct texts of one cube and
-    language, which is small next to the history it came from.
+    doubled quotes and multi-line texts, ready to be read back as a catalog with
+    ``escape="double"``. A large extract is several files, each a range of texts,
+    so no task holds a whole one; records are numbered range by range.
     """
     keys = list(by)
-    name = F.concat_ws("_", *[F.regexp_replace(F.col(k), " ", "_") for k in keys],
-                       F.lpad(F.row_number().over(Window.partitionBy(*keys).orderBy("inbound_text"))
-                              .cast("string"), 6, "0"))
-    (harvest.select(*keys, name.alias("query_name"), "source_query_id", F.col("inbound_text").alias("query_text"))
-     .repartition(*keys)
-     .sortWithinPartitions(*keys, "query_text")
+    ranges = fresh_folder(harvest.sparkSession, "extract-rows")
+    (harvest.select(*keys, "inbound_text", "source_query_id").repartitionByRange(*keys, "inbound_text")
+     .withColumn("_range", F.spark_partition_id()).write.parquet(ranges))
+    rows = harvest.sparkSession.read.parquet(ranges)
+    within = Window.partitionBy(*keys, "_range").orderBy("inbound_text", "source_query_id")
+    before = Window.partitionBy(*[f"_{k}" for k in keys]).orderBy("_r")
+    sizes = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_r")).agg(F.count("*").alias("_n"))
+    starts = sizes.withColumn("_start", F.sum("_n").over(before) - F.col("_n"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], F.col("_range") == F.col("_r"))
+    number = (F.col("_start") + F.col("_local")).cast("string")
+    padded = F.lpad(number, F.greatest(F.lit(6), F.length(number)), F.lit("0"))
+    name = F.concat_ws("_", *[F.regexp_replace(F.col(k), " ", "_") for k in keys], padded)
+    (rows.withColumn("_local", F.row_number().over(within)).join(starts, same)
+     .select(*keys, name.alias("query_name"), "source_query_id", F.col("inbound_text").alias("query_text"))
+     .repartitionByRange(*keys, "query_text").sortWithinPartitions(*keys, "query_text", "source_query_id")
      .write.mode("overwrite").partitionBy(*keys)
      .option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -22,7 +22,7 @@ from runlens.operators import harvest as hv
 from runlens.operators import redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
-from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table
+from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table, table_path
 from runlens.streaming import archive_stream
 from runlens.streaming import live_counters as live
 
@@ -86,64 +86,67 @@ def _archive(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def failed_queries(spark: SparkSession, root: str) -> DataFrame:
+def failed_queries(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """Failed SQL executions of the baseline and candidate runs."""
     (h,) = _archive(spark, root, "sql_headers")
-    return cmp.failed_queries(h, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.failed_queries(h, run_a, run_b)
 
 
-def status_diff(spark: SparkSession, root: str) -> DataFrame:
+def status_diff(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """Result-row pairs of the two SQL runs whose status differs or that one run lacks."""
     (d,) = _archive(spark, root, "sql_details")
-    return cmp.status_diff(cmp.select_runs(d, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.status_diff(cmp.select_runs(d, run_a, run_b), run_a, run_b)
 
 
-def status_diff_collapsed(spark: SparkSession, root: str) -> DataFrame:
+def status_diff_collapsed(spark: SparkSession, root: str,
+                          run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """SQL status differences folded into distinct pairs with a pair count."""
     (d,) = _archive(spark, root, "sql_details")
-    return cmp.status_diff_collapsed(cmp.select_runs(d, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.status_diff_collapsed(cmp.select_runs(d, run_a, run_b), run_a, run_b)
 
 
-def status_diff_xmla(spark: SparkSession, root: str) -> DataFrame:
+def status_diff_xmla(spark: SparkSession, root: str,
+                     run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """XMLA execution pairs of the two runs whose status differs or that one run lacks."""
     (h,) = _archive(spark, root, "xmla_headers")
-    return cmp.status_diff(cmp.select_runs(h, BASELINE_RUN, CANDIDATE_RUN), BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.status_diff(cmp.select_runs(h, run_a, run_b), run_a, run_b)
 
 
-def count_parity(spark: SparkSession, root: str) -> DataFrame:
+def count_parity(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """Logged query counts per run and model in each of the four archive tables."""
     tables = dict(zip(ARCHIVE_TABLES, _archive(spark, root, *ARCHIVE_TABLES)))
-    return cmp.count_parity(tables, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.count_parity(tables, run_a, run_b)
 
 
-def count_parity_per_model(spark: SparkSession, root: str) -> DataFrame:
+def count_parity_per_model(spark: SparkSession, root: str,
+                           run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """Logged query counts of the two runs side by side, model by model, in each archive table."""
     tables = dict(zip(ARCHIVE_TABLES, _archive(spark, root, *ARCHIVE_TABLES)))
-    return cmp.count_parity_per_model(tables, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.count_parity_per_model(tables, run_a, run_b)
 
 
-def row_diff(spark: SparkSession, root: str) -> DataFrame:
+def row_diff(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """SQL result rows of either run whose row hash the other run never produced."""
     (d,) = _archive(spark, root, "sql_details")
-    return cmp.row_diff(d, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.row_diff(d, run_a, run_b)
 
 
-def row_diff_strict(spark: SparkSession, root: str) -> DataFrame:
+def row_diff_strict(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """Per query and row hash, the two runs' occurrence counts where they differ."""
     (d,) = _archive(spark, root, "sql_details")
-    return cmp.row_diff_strict(d, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.row_diff_strict(d, run_a, run_b)
 
 
-def is_redacted(spark: SparkSession, root: str) -> DataFrame:
+def is_redacted(spark: SparkSession, root: str, run_a: str = BASELINE_RUN) -> DataFrame:
     """Whether the baseline run's XMLA responses are redacted."""
     (r,) = _archive(spark, root, "xmla_responses")
-    return cmp.is_redacted(r, BASELINE_RUN)
+    return cmp.is_redacted(r, run_a)
 
 
-def response_diff(spark: SparkSession, root: str) -> DataFrame:
+def response_diff(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
     """XMLA responses of either run whose fingerprint the other run never produced."""
     (r,) = _archive(spark, root, "xmla_responses")
-    return cmp.response_diff(r, BASELINE_RUN, CANDIDATE_RUN)
+    return cmp.response_diff(r, run_a, run_b)
 
 
 def join_headers_details(spark: SparkSession, root: str) -> DataFrame:
@@ -152,28 +155,31 @@ def join_headers_details(spark: SparkSession, root: str) -> DataFrame:
     return cmp.join_headers_details(h, d)
 
 
-def latest_execution(spark: SparkSession, root: str) -> DataFrame:
+def latest_execution(spark: SparkSession, root: str, run_a: str = BASELINE_RUN) -> DataFrame:
     """Newest execution of each query per test, model and load level in the baseline run."""
     (h,) = _archive(spark, root, "sql_headers")
-    return cmp.latest_execution(h, BASELINE_RUN)
+    return cmp.latest_execution(h, run_a)
 
 
-def latency_diff_latest(spark: SparkSession, root: str) -> DataFrame:
+def latency_diff_latest(spark: SparkSession, root: str,
+                        run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """SQL latency changes of at least the threshold between the latest executions of the two runs."""
     (h,) = _archive(spark, root, "sql_headers")
-    return cmp.latency_diff_latest(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+    return cmp.latency_diff_latest(h, run_a, run_b, threshold)
 
 
-def latency_diff_latest_match_load(spark: SparkSession, root: str) -> DataFrame:
+def latency_diff_latest_match_load(spark: SparkSession, root: str,
+                                   run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """As latency_diff_latest, pairing each query only at the same load level."""
     (h,) = _archive(spark, root, "sql_headers")
-    return cmp.latency_diff_latest(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD, match_load=True)
+    return cmp.latency_diff_latest(h, run_a, run_b, threshold, match_load=True)
 
 
-def latency_diff_by_session(spark: SparkSession, root: str) -> DataFrame:
+def latency_diff_by_session(spark: SparkSession, root: str,
+                            run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """XMLA latency changes of at least the threshold per query and simulated user."""
     (h,) = _archive(spark, root, "xmla_headers")
-    return cmp.latency_diff_by_session(h, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+    return cmp.latency_diff_by_session(h, run_a, run_b, threshold)
 
 
 def top_latency_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -186,22 +192,25 @@ def latency_changes_by_model(spark: SparkSession, root: str) -> DataFrame:
     return cmp.latency_changes_by_model(latency_diff_latest(spark, root))
 
 
-def compare_sql_runs(spark: SparkSession, root: str) -> DataFrame:
+def compare_sql_runs(spark: SparkSession, root: str,
+                     run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """Seven-row SQL regression verdict for the baseline and candidate runs."""
     h, d = _archive(spark, root, "sql_headers", "sql_details")
-    return cmp.compare_sql_runs(h, d, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+    return cmp.compare_sql_runs(h, d, run_a, run_b, threshold)
 
 
-def compare_sql_runs_per_model(spark: SparkSession, root: str) -> DataFrame:
+def compare_sql_runs_per_model(spark: SparkSession, root: str,
+                               run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """The SQL verdict with count parity checked model by model, for runs that cover several models."""
     h, d = _archive(spark, root, "sql_headers", "sql_details")
-    return cmp.compare_sql_runs(h, d, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD, per_model=True)
+    return cmp.compare_sql_runs(h, d, run_a, run_b, threshold, per_model=True)
 
 
-def compare_xmla_runs(spark: SparkSession, root: str) -> DataFrame:
+def compare_xmla_runs(spark: SparkSession, root: str,
+                      run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
     """Seven-row XMLA regression verdict for the baseline and candidate runs."""
     h, r = _archive(spark, root, "xmla_headers", "xmla_responses")
-    return cmp.compare_xmla_runs(h, r, BASELINE_RUN, CANDIDATE_RUN, LATENCY_THRESHOLD)
+    return cmp.compare_xmla_runs(h, r, run_a, run_b, threshold)
 
 
 # --- run logs --------------------------------------------------------------------------------------
@@ -312,7 +321,8 @@ def archive_xmla_log(spark: SparkSession, root: str) -> DataFrame:
 def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
     """Archive the SQL logs, then the seven-check verdict for the two logged runs."""
     archive_root = fresh_folder(spark, "archive")
-    parsed = archive.stage_parsed(spark, spread(_lines(spark, root)), archive_root)  # parsed once, used twice
+    parsed = archive.stage_parsed(
+        spark, spread(_lines(spark, root)), archive_root, read_table(spark, root, "redaction_policy"))  # parsed once, used twice
     _load_protocol(spark, root, "sql", archive_root, parsed).collect()  # a handful of (table, run) counts
     h = archive.read_archive(spark, archive_root, "sql_headers")
     d = archive.read_archive(spark, archive_root, "sql_details")
@@ -475,7 +485,7 @@ def snapshot_catalog_results(spark: SparkSession, root: str) -> DataFrame:
 def archive_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """Archive the run-log lines as a stream into its own archive root; rows stored per table and run."""
     out = fresh_folder(spark, "stream-archive")
-    lines = archive_stream.read_line_table_stream(spark, root, "run_log_lines.parquet")
+    lines = archive_stream.read_line_table_stream(spark, table_path(root, "run_log_lines"))
     q = archive_stream.archive_stream(lines, read_table(spark, root, "redaction_policy"), out, out + "/_checkpoint")
     q.awaitTermination()
     return archive_stream.archived_row_counts(spark, out)
@@ -484,7 +494,7 @@ def archive_log_stream(spark: SparkSession, root: str) -> DataFrame:
 def live_counters(spark: SparkSession, root: str) -> DataFrame:
     """Succeeded and failed SQL executions per run in 5-second periods, counted from the header stream."""
     out = fresh_folder(spark, "live-counters")
-    stream = live.read_header_stream(spark, root, "sql_headers.parquet")
+    stream = live.read_header_stream(spark, table_path(root, "sql_headers"))
     q = live.run_live_counters(stream, out + "/counters", out + "/_checkpoint", "5 seconds")
     q.awaitTermination()
     return live.read_counters(spark, out + "/counters")

@@ -25,9 +25,9 @@ RUN_ID_KEY = "runId"
 # timestamp, level right-padded to exactly five characters, logger:line, " - "
 LEVEL = r"(?:[A-Z]{5}|[A-Z]{4} |[A-Z]{3}  |[A-Z]{2}   |[A-Z]    )"
 PREFIX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (" + LEVEL + r") ([A-Za-z0-9_.$]+):(\d+) - "
-INTEGER = r"^-?[0-9]+$"
-BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"  # with a length that is a multiple of 4
-WELL_FORMED = PREFIX + r"(?:[A-Za-z0-9_]+='[^']*' )+$"
+INTEGER = r"^-?[0-9]+\z"
+BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"  # with a length that is a multiple of 4
+WELL_FORMED = PREFIX + r"(?:[A-Za-z0-9_]+='[^']*' )+\z"
 PAIR = r"([A-Za-z0-9_]+)='([^']*)' "
 
 STRING_KEYS = ["kind", "model", "query_name", "source_query_id", "query_hash", "status", "test_name",
@@ -69,10 +69,10 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 def _pairs_as_json(msg: Column) -> Column:
     """Rewrite a well-formed message ``k='v' k2='v2' `` as the JSON object text {"k":"v","k2":"v2"}.
 
-    Values hold no quote; backslashes are escaped first so every value stays a
-    literal JSON string.
+    Values hold no single quote; backslashes and double quotes are escaped first
+    so every value stays a literal JSON string.
     """
-    escaped = F.regexp_replace(msg, r"\\", r"\\\\")
+    escaped = F.regexp_replace(msg, r'(["\\])', r"\\$1")
     body = F.regexp_replace(escaped, PAIR, '"$1":"$2",')
     return F.concat(F.lit("{"), F.regexp_replace(body, ",$", ""), F.lit("}"))
 
@@ -100,7 +100,8 @@ def parse_run_log(lines: DataFrame, keep_bad_lines: bool = False) -> DataFrame:
     a parse error, so they can be quarantined without joining back to the log.
     """
     raw_keys = STRING_KEYS + LONG_KEYS + TEXT_KEYS + ["header_ts", RUN_ID_KEY]
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in raw_keys])
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in [*raw_keys, "_unread"]])
+    options = {"allowUnquotedControlChars": "true", "columnNameOfCorruptRecord": "_unread"}
     line = F.col("line")
     well_formed = line.rlike(WELL_FORMED)
     prefix = F.regexp_extract(line, PREFIX, 0)
@@ -111,10 +112,11 @@ def parse_run_log(lines: DataFrame, keep_bad_lines: bool = False) -> DataFrame:
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 2)).alias("_lvl"),
         F.when(prefix != "", F.regexp_extract(line, PREFIX, 3)).alias("_logger"),
         well_formed.alias("_ok"),
-        F.when(well_formed, F.from_json(_pairs_as_json(msg), schema, {"allowUnquotedControlChars": "true"}))
+        F.when(well_formed, F.from_json(_pairs_as_json(msg), schema, options))
         .alias("_kv")])
     head = ["log_file", "line_no", *carry, "_ts", "_lvl", "_logger", "_ok"]
-    raw_cols = _evaluate_once(matched, head, [F.nullif(F.col(f"_kv.{k}"), F.lit("")).alias(f"_r_{k}")
+    understood = F.col("_ok") & F.col("_kv._unread").isNull()
+    raw_cols = _evaluate_once(matched.withColumn("_ok", understood), head, [F.nullif(F.col(f"_kv.{k}"), F.lit("")).alias(f"_r_{k}")
                                               for k in raw_keys])  # an empty value is NULL
 
     raw = {k: F.col(f"_r_{k}") for k in raw_keys}

@@ -58,6 +58,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """``path`` for a file stream, which takes a single file only as a pattern that names it."""
+    return path if "*" in path else f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; known tables get their explicit schema, star tables keep the file's."""
     reader = spark.read

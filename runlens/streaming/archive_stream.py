@@ -21,12 +21,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runlens.operators.redact import redact_responses, redact_result_rows
 from runlens.plans.runtime import spread
 from runlens.sources import logs
-from runlens.sources.archive import read_archive, replace_runs, table_dir
-from runlens.sources.tables import RUN_LOG_LINES, SCHEMAS
+from runlens.sources.archive import read_archive, redacted_parse, replace_runs, table_dir
+from runlens.sources.tables import RUN_LOG_LINES, SCHEMAS, stream_path
 
 ARCHIVE_OUTPUTS = ("sql_headers", "sql_details", "xmla_headers", "xmla_responses")
 
@@ -38,16 +39,13 @@ def read_log_stream(spark: SparkSession, log_dir: str) -> DataFrame:
     return logs.lines_of_files(files)
 
 
-def read_line_table_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """Stream parquet files of (log_file, line_no, line) rows as they land in ``folder``."""
-    reader = spark.readStream.schema(RUN_LOG_LINES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def read_line_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a table of (log_file, line_no, line) rows: one file, or the files that land in a folder."""
+    return spark.readStream.schema(RUN_LOG_LINES).parquet(stream_path(path))
 
 
-def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame) -> None:
-    staged = (spark.read.parquet(table_dir(root, "_parsed")).join(runs, "run_id", "left_semi")
+def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame, schema: StructType) -> None:
+    staged = (spark.read.schema(schema).parquet(table_dir(root, "_parsed")).join(runs, "run_id", "left_semi")
               .drop("batch_id", "bad_line"))
     new = {
         "sql_headers": logs.sql_log_headers(staged),
@@ -62,16 +60,17 @@ def _rebuild(spark: SparkSession, root: str, policy: DataFrame, runs: DataFrame)
 
 def archive_batch(spark: SparkSession, root: str, policy: DataFrame, lines: DataFrame, batch_id: int) -> None:
     """Stage one micro-batch of lines and rebuild the archive runs it touches."""
-    parsed = logs.parse_run_log(spread(lines), keep_bad_lines=True).withColumn("batch_id", F.lit(batch_id))
+    parsed = redacted_parse(spread(lines), policy).withColumn("batch_id", F.lit(batch_id))
     (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", "run_id").parquet(table_dir(root, "_parsed")))
-    staged = spark.read.parquet(table_dir(root, "_parsed")).filter(F.col("batch_id") == batch_id)
+    # the schema is given, so a run id made of digits stays a text
+    staged = spark.read.schema(parsed.schema).parquet(table_dir(root, "_parsed")).filter(F.col("batch_id") == batch_id)
     # the parse is read back from the staging table, not repeated
     bad = logs.quarantine_log_lines(lines, staged).withColumn("batch_id", F.lit(batch_id))
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table_dir(root, "quarantine")))
     runs = staged.filter(F.col("run_id").isNotNull()).select("run_id").distinct()
-    _rebuild(spark, root, policy, runs)
+    _rebuild(spark, root, policy, runs, parsed.schema)
 
 
 def archive_stream(lines: DataFrame, policy: DataFrame, root: str, checkpoint: str,
