@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # A block closes once it has this many tokens; documents are never split.
 BLOCK_TOKENS = 1 << 18
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 600_000
 RANK_STEP = 512
 GROUP_CHARS = 1 << 20
 

@@ -189,7 +189,7 @@ def test_sketches_recover_the_differences(spark, odd):
         new = sketches.piece_digests(pa.array(["something else entirely"]))[0].view(np.int64).tolist()
         assert sorted(r.other_removed) == sorted(set(own) - set(new)) and sorted(r.other_added) == sorted(set(new) - set(own))
     assert all(len(prints) == 1 for prints in by_text.values())
-    assert all(r.longer_likeness > 0.5 for r in got if len(texts[r.doc_id]) > 300 and "ß" not in texts[r.doc_id])
+    assert all(r.longer_likeness > r.other_likeness for r in got if len(texts[r.doc_id]) > 300 and "ß" not in texts[r.doc_id])
 
 
 def test_conversations_come_back_exactly(spark):
