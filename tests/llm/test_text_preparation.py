@@ -226,6 +226,22 @@ def test_surrogates_are_consistent_and_distinct(spark, odd, empty):
     assert len({r.surrogate for r in pairs}) == len(pairs) == values.count() and not {r.surrogate for r in pairs} & {r.value for r in pairs}
 
 
+def test_every_mention_of_a_person_is_replaced(spark):
+    # Made-up people.
+    texts = ["Alice Miller called. Miller then left, and Alice wrote back to Miller's office.", "Mr. McDonald, Dr. O'Brien and O’Brien's aunt",
+             "Alice Smith-Jones; later Jones", "Alice In Wonderland. In time, a miller came.", "Dr. O'brien@mail.example.com", "Ms. Alice van der Berg Lopez"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = pii.replace_personal_data(rows, "k").orderBy("doc_id").collect()
+    first = re.fullmatch(r"(\w+) (\w+) called\. (\w+) then left, and (\w+) wrote back to (\w+)'s office\.", got[0].text)
+    assert first[1] == first[4] != "Alice" and first[2] == first[3] == first[5] != "Miller" and got[0].n_replaced == 5
+    second = re.fullmatch(r"Mr\. (\w+), Dr\. (\w+) and (\w+)'s aunt", got[1].text.replace("’", "'"))
+    assert second[1] not in ("McDonald", second[2]) and second[2] == second[3]
+    third = re.fullmatch(r"(\w+) (\w+)-(\w+); later (\w+)", got[2].text)
+    assert third[1] == first[1] and third[3] == third[4] != "Jones" and third[2] != "Smith"
+    assert got[3].text == texts[3] and "brien@mail" not in got[4].text
+    assert re.fullmatch(r"Ms\. \w+ van der \w+ \w+", got[5].text) and not re.search("Alice|Berg|Lopez", got[5].text)
+
+
 def test_models_tell_held_out_documents_apart(spark, odd, empty):
     # Made-up texts: bad ones are full of signs, rude ones call names.
     rng = np.random.default_rng(8)
