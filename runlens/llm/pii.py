@@ -18,9 +18,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.given_names import KNOWN_NAMES
 from runlens.llm.storage import stored
 
-# Given names by script and gender; a name is replaced from its own list.
+# Surrogates for given names, by script and gender.
 GIVEN_NAMES = {
     "latin_f": "Alice Barbara Catherine Charlotte Dorothy Elizabeth Emily Helga Ingrid Isabelle Margaret Patricia Sophie Ursula".split(),
     "latin_m": "Andrew Charles Christopher Edward Frederick George Gustav Jacques James Michael Philippe Richard Thomas William".split(),
@@ -32,6 +33,8 @@ TITLES = "Mr. Mrs. Ms. Miss Dr. Prof. Herr Frau Monsieur Madame Señor Señora 
 SYLLABLES = {"latin": "bar den fel gor hal ker lin mor nel per ros sim tor van wel zan".split(),
              "cyrillic": "бар ден фел гор хал кер лин мор нел пер рос сим тор ван вел зан".split()}
 
+# Names by which people are found. Surrogates are among them, so they would be found too.
+_ALL_NAMES = {kind: sorted({*KNOWN_NAMES[kind], *names}) for kind, names in GIVEN_NAMES.items()}
 # Title-cased text puts these after a name; they are never taken as surnames.
 NO_SURNAMES = ("A An And Are As At But By For From Had Has He Her His I If In Is It Of On Or She That The Their They This To Was We When Who Will With You "
                "Am Auf Das Dem Den Der Die Ein Eine Er Es Für Hat Ich Im Ist Mit Sie Und Von War Wir Zu "
@@ -64,10 +67,10 @@ _NO_OTHER = r"(?![\p{L}\p{N}._%+-]*+@|[0-9a-fA-F]{32})"
 # Both parts of a hyphenated name are words, so each is known again when it stands alone.
 WORD = (rf"(?<![\p{{L}}\p{{M}}])\p{{Lu}}(?:(?<=[DLMNO])['’](?=\p{{L}}{{2}}){_NO_OTHER})?+\p{{L}}*+"
         rf"(?:(?:\p{{M}}++|['’](?=\p{{Lu}}\p{{L}})){_NO_OTHER}\p{{L}}*+)*+(?<!(?<!\p{{L}})\p{{L}})")
-_HYPHENATED = f"{WORD}(?:-{WORD})*+"
-_GIVEN = rf"(?<![\p{{L}}\p{{M}}])(?=\p{{Lu}}){_any_of([name for names in GIVEN_NAMES.values() for name in names])}(?![\p{{L}}\p{{M}}])(?:-{WORD})*+"
+_PARTS = f"(?:-{WORD}){{0,3}}+"
+_GIVEN = rf"(?<![\p{{L}}\p{{M}}])(?=\p{{Lu}}){_any_of([name for names in _ALL_NAMES.values() for name in names])}(?![\p{{L}}\p{{M}}]){_PARTS}"
 _SURNAME = (rf"(?:\p{{Lu}}\. ?){{0,3}}+(?:(?:van|von|de|del|della|di|da|dos|du|la|le|bin|ibn|ben|ter|ten) (?:(?:der|den|dem|la|los|las) )?+)?+(?:[ae]l-)?+"
-            rf"{_NO_OTHER}(?!{_any_of(NO_SURNAMES)}(?!['’\p{{L}}\p{{M}}])){_HYPHENATED}")
+            rf"{_NO_OTHER}(?!{_any_of(NO_SURNAMES)}(?!['’\p{{L}}\p{{M}}])){WORD}{_PARTS}")
 _TITLE = rf"(?<=(?<!\p{{L}})(?:{'|'.join(t.replace('.', '[.]?') for t in TITLES)}) )"
 # People are found by a title or a given name before the surname; two surnames may follow.
 PERSON = rf"{_TITLE}(?:{_GIVEN} ){{0,3}}{_SURNAME}(?: {_SURNAME})?+|{_GIVEN}(?: {_GIVEN}){{0,3}}(?: {_SURNAME}){{1,2}}"
@@ -87,7 +90,7 @@ def _plain(value: Column) -> Column:
 
 def _kind(value: Column) -> Column:
     """Which kind of value a found string is, by its characters alone."""
-    names = [(F.regexp_like(value, F.lit(f"^(?:{'|'.join(names)})$")), kind) for kind, names in GIVEN_NAMES.items()]
+    names = [(value.isin(names), kind) for kind, names in _ALL_NAMES.items()]
     kinds = [(F.contains(value, F.lit("@")), "mail"), (F.regexp_like(value, F.lit(r"^\p{N}{1,3}(\.\p{N}{1,3}){3}$")), "address"),
              *names, (F.regexp_like(value, F.lit(r"^[\p{IsCyrillic}\p{M}']+$")), "cyrillic"), (F.regexp_like(value, F.lit(r"^[\p{L}\p{M}']+$"))
                                                                                       & ~F.regexp_like(value, F.lit("^[0-9a-fA-F]{32,}$")), "latin")]

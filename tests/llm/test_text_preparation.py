@@ -242,6 +242,17 @@ def test_every_mention_of_a_person_is_replaced(spark):
     assert re.fullmatch(r"Ms\. \w+ van der \w+ \w+", got[5].text) and not re.search("Alice|Berg|Lopez", got[5].text)
 
 
+def test_people_are_found_beyond_the_surrogate_names(spark):
+    # Made-up people.
+    texts = ["Maria Gonzalez and John Smith met Jean-Pierre Martin, John F. Kennedy and Фёдор Миллер.", "-".join(["Anna"] * 40_000), "O'" * 80_000,
+             "Anna " * 40_000, "A.b" * 60_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pii.replace_personal_data(rows, "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"\w+ \w+ and \w+ \w+ met \w+-\w+ \w+, \w+ F\. \w+ and \w+ \w+\.", got[0])
+    assert not set(re.findall(r"\w{2,}", texts[0])) & set(re.findall(r"\w{2,}", got[0])) - {"and", "met"}
+    assert got[1:3] == texts[1:3] and got[4] == texts[4]
+
+
 def test_models_tell_held_out_documents_apart(spark, odd, empty):
     # Made-up texts: bad ones are full of signs, rude ones call names.
     rng = np.random.default_rng(8)
