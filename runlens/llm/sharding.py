@@ -34,7 +34,9 @@ def plan_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFrame:
     starts = sizes.select(F.col("source").alias("s"), F.col("cell").alias("c"), F.sum("n").over(by_source).alias("documents"),
                           (F.sum("n").over(by_source.orderBy("cell")) - F.col("n")).alias("before"))
     inside = Window.partitionBy("source", "cell").orderBy("shuffled", "doc_id")
-    share = (F.col("before") + F.col("rank") - 0.5) / F.col("documents")
+    # Each source starts at its own offset in [0, 1), or all sources of one document would meet in one cell.
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(HASH_RANGE)) / F.lit(float(HASH_RANGE))
+    share = (F.col("before") + F.col("rank") - 1 + offset) / F.col("documents")
     ranked = (rows.withColumn("rank", F.row_number().over(inside))
               .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("cell") == F.col("c")))
               .select("doc_id", "source", share.alias("share"), F.floor(share * cells).alias("cell")))

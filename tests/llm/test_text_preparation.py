@@ -177,6 +177,12 @@ def test_shards_hold_the_mixture(spark, odd, empty, monkeypatch):
     assert spark.read.parquet(out).count() == odd.count()
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    docs = spark.createDataFrame([(i, "large" if i % 2 else f"site{i}") for i in range(4000)], "doc_id long, source string")
+    large = Counter(r.shard for r in sharding.plan_shards(docs, 8).join(docs, "doc_id").where("source = 'large'").collect())
+    assert all(150 < large[shard] < 350 for shard in range(8))
+
+
 def test_sketches_recover_the_differences(spark, odd):
     rows = odd.select("doc_id", "text", F.concat("text", F.lit("\nadded words")).alias("longer"), F.lit("something else entirely").alias("other"))
     got = sketches.compare_versions(rows, "text", ["text", "longer", "other"], ["doc_id"]).collect()
