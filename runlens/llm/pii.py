@@ -73,7 +73,7 @@ _SURNAME = (rf"(?:\p{{Lu}}\. ?){{0,3}}+(?:(?:van|von|de|del|della|di|da|dos|du|l
             rf"{_NO_OTHER}(?!{_any_of(NO_SURNAMES)}(?!['’\p{{L}}\p{{M}}])){WORD}{_PARTS}")
 _TITLE = rf"(?<=(?<!\p{{L}})(?:{'|'.join(t.replace('.', '[.]?') for t in TITLES)}) )"
 # People are found by a title or a given name before the surname; two surnames may follow.
-PERSON = rf"{_TITLE}(?:{_GIVEN} ){{0,3}}{_SURNAME}(?: {_SURNAME})?+|{_GIVEN}(?: {_GIVEN}){{0,3}}(?: {_SURNAME}){{1,2}}"
+PERSON = rf"(?<= )(?=\p{{Lu}}|(?:v[ao]n|d[aeiou]s?|del(?:la)?|l[ae]|[bi][ib]n|ben|te[rn]) |[ae]l-){_TITLE}(?:{_GIVEN} ){{0,3}}{_SURNAME}(?: {_SURNAME})?+|{_GIVEN}(?: {_GIVEN}){{0,3}}(?: {_SURNAME}){{1,2}}"
 # What a text is searched for, and the pieces in which it is replaced: a person's names one by one.
 FOUND = "|".join([*PATTERNS.values(), PERSON])
 PIECES = "|".join([*PATTERNS.values(), WORD])
@@ -110,8 +110,13 @@ def _pick(draw: Column, options: list[str], turn: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _same_shape(value: Column, draw: Column) -> Column:
-    """Each digit and letter replaced within its class; signs, a leading country code and a mail address's last part stay."""
+def _same_shape(value: Column, draw: Column, attempt: int) -> Column:
+    """Each digit and letter replaced within its class; signs, a leading country code and a mail address's last part stay.
+
+    A value drawn again grows, mail addresses at once and numbers from the fourth time on, so short values never run out.
+    """
+    value = F.when(F.contains(value, F.lit("@")), F.concat(F.lit("a" * attempt), value)).otherwise(
+        F.concat(value, F.lit("0" * max(0, attempt - 3))))
     kept = F.when(F.contains(value, F.lit("@")), F.length(F.substring_index(value, ".", -1)) + 1).otherwise(0)
     code = F.length(F.regexp_extract(value, r"^\+\p{N}{1,3}(?=[ .(-])", 0))
     size = F.char_length(value)
@@ -119,8 +124,9 @@ def _same_shape(value: Column, draw: Column) -> Column:
 
     def char(c: Column, i: Column) -> Column:
         digit = F.substring(F.translate(draw, "abcdef", "012345"), i % 128 + 1, F.lit(1))
+        number = F.conv(F.concat(F.substring(draw, i % 128 + 1, F.lit(1)), F.substring(draw, (i + 64) % 128 + 1, F.lit(1))), 16, 10).cast("int")
         letter = F.when(hexadecimal, F.translate(F.substring(draw, i % 128 + 1, F.lit(1)), "0123456789", "abcdefabcd")).otherwise(
-            F.translate(F.substring(draw, i % 128 + 1, F.lit(1)), "0123456789", "ghklmnprst"))
+            F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), number % 26 + 1, F.lit(1)))
         return (F.when((i >= size - kept) | (i < code), c).when(F.regexp_like(c, F.lit(r"\p{N}")), digit)
                 .when(F.regexp_like(c, F.lit(r"\p{Lu}")), F.upper(letter)).when(F.regexp_like(c, F.lit(r"\p{L}")), letter).otherwise(c))
 
@@ -129,12 +135,13 @@ def _same_shape(value: Column, draw: Column) -> Column:
 
 def _surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     draw = _draw(value, key, attempt)
-    out = _same_shape(value, draw)
+    out = _same_shape(value, draw, attempt)
     for name, options in GIVEN_NAMES.items():  # a name drawn again becomes a joined name, like Annamaria
         out = F.when(kind == name, F.initcap(F.concat(*[_pick(draw, options, i) for i in range(min(attempt, 8) + 1)]))).otherwise(out)
     for script, parts in SYLLABLES.items():
         out = F.when(kind == script, F.initcap(F.concat(*[_pick(draw, parts, i) for i in range(min(attempt, 8) + 3)]))).otherwise(out)
-    octets = F.array_join(F.array(*[F.conv(F.substring(draw, 1 + 7 * i, 7), 16, 10).cast("int") % 254 + 1 for i in range(4)]), ".")
+    octets = F.array_join(F.array(*[F.conv(F.substring(draw, 1 + 7 * i, 7), 16, 10).cast("int") % 254 + 1
+                                      for i in range(4 + min(max(0, attempt - 3), 12))]), ".")
     return F.when(kind == "address", octets).otherwise(out)
 
 

@@ -235,7 +235,7 @@ def test_surrogates_are_consistent_and_distinct(spark, odd, empty):
 def test_every_mention_of_a_person_is_replaced(spark):
     # Made-up people.
     texts = ["Alice Miller called. Miller then left, and Alice wrote back to Miller's office.", "Mr. McDonald, Dr. O'Brien and O’Brien's aunt",
-             "Alice Smith-Jones; later Jones", "Alice In Wonderland. In time, a miller came.", "Dr. O'brien@mail.example.com", "Ms. Alice van der Berg Lopez"]
+             "Alice Smith-Jones; later Jones", "Alice In Wonderland. In time, a miller came.", "Dr. O'brien@mail.example.com", "Ms. Alice van der Berg Lopez", "Señor del Toro, Herr von Braun, Mr. al-Rashid"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = pii.replace_personal_data(rows, "k").orderBy("doc_id").collect()
     first = re.fullmatch(r"(\w+) (\w+) called\. (\w+) then left, and (\w+) wrote back to (\w+)'s office\.", got[0].text)
@@ -246,6 +246,7 @@ def test_every_mention_of_a_person_is_replaced(spark):
     assert third[1] == first[1] and third[3] == third[4] != "Jones" and third[2] != "Smith"
     assert got[3].text == texts[3] and "brien@mail" not in got[4].text
     assert re.fullmatch(r"Ms\. \w+ van der \w+ \w+", got[5].text) and not re.search("Alice|Berg|Lopez", got[5].text)
+    assert re.fullmatch(r"Señor del \w+, Herr von \w+, Mr\. al-\w+", got[6].text) and not re.search("Toro|Braun|Rashid", got[6].text)
 
 
 def test_people_are_found_beyond_the_surrogate_names(spark):
@@ -259,6 +260,15 @@ def test_people_are_found_beyond_the_surrogate_names(spark):
     assert got[1:3] == texts[1:3] and got[4] == texts[4]
 
 
+def test_short_addresses_do_not_run_out_of_surrogates(spark):
+    # Made-up addresses: all there are of one letter on each side.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    values = {f"{a}@{b}.com" for a in letters for b in letters}
+    pairs = pii.assign_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
+    assert {r.value for r in pairs} == values and len({r.surrogate for r in pairs}) == len(pairs) == len(values)
+    assert not values & {r.surrogate for r in pairs} and all(re.fullmatch(r"[a-z]+@[a-z]\.com", r.surrogate) for r in pairs)
+
+
 def test_models_tell_held_out_documents_apart(spark, odd, empty):
     # Made-up texts: bad ones are full of signs, rude ones call names.
     rng = np.random.default_rng(8)
