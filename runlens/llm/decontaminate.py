@@ -6,6 +6,7 @@ class every document is cut into overlapping windows four times as long as the
 class's items, each item-long stretch whole in one of them. Within a class,
 containment then bounds the Jaccard similarity from below, however long the
 document, and one-permutation MinHash sketches of the windows find the candidates.
+The shortest items have too few shingles for a sketch: all shingles are looked up.
 A candidate counts once its exact shingles are compared with the item's.
 """
 
@@ -24,6 +25,8 @@ from runlens.llm.words import NOT_ALNUM, pieces, shingle_hashes, span_hashes, ut
 
 # Items sent to every task at once, as bytes of text; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
+# Items of up to this many shingles are looked up by all of them.
+FEW_SHINGLES = 8
 WORD = re.compile(r"[a-z0-9\u0080-\U0010ffff]+")
 
 
@@ -41,7 +44,7 @@ class ItemIndex:
         self.items = [(item_id, found) for item_id, text in items if (found := shingles(text or "", k))]
         by_class = defaultdict(list)
         for at, (_, found) in enumerate(self.items):
-            by_class[max(8, 1 << (len(found) - 1).bit_length())].append(at)
+            by_class[max(FEW_SHINGLES, 1 << (len(found) - 1).bit_length())].append(at)
         self.classes = []
         for size, members in sorted(by_class.items()):
             hashes, owner = self._item_hashes(members)
@@ -56,11 +59,14 @@ class ItemIndex:
         return hashes, owner[row]
 
     def candidates(self, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Distinct (text, item) pairs whose sketches share a minimum, from the texts' shingles in order."""
+        """Distinct (text, item) pairs that share a shingle or a minimum of their sketches, from the texts' shingles in order."""
         found = [np.zeros((0, 2), np.int64)]
         first = np.searchsorted(owner, owner)
         place = np.arange(len(owner)) - first
         for size, wanted, item in self.classes:
+            if size == FEW_SHINGLES:
+                found.append(self._sharing_enough(hashes, owner, wanted, item))
+                continue
             step, bins = 3 * size, 8 * size
             window = place // step
             # a window holds its own stretch and the first shingles of the next one
@@ -81,6 +87,17 @@ class ItemIndex:
             found.append(np.stack([np.repeat(text_of[hit // bins], times), item[at]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _sharing_enough(self, hashes: np.ndarray, owner: np.ndarray, wanted: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """(text, item) pairs with enough equal shingle hashes, each counted once a text."""
+        lo = np.searchsorted(wanted, hashes, "left")
+        hit = np.flatnonzero(wanted[np.minimum(lo, len(wanted) - 1)] == hashes)
+        text, lo = np.unique(np.stack([owner[hit], lo[hit]], axis=1), axis=0).T
+        times = np.searchsorted(wanted, wanted[lo], "right") - lo
+        at = np.repeat(lo - np.cumsum(times) + times, times) + np.arange(times.sum())
+        pairs, shared = np.unique(np.stack([np.repeat(text, times), item[at]], axis=1), axis=0, return_counts=True)
+        sizes = np.array([len(found) for _, found in self.items])
+        return pairs[shared >= self.containment * sizes[pairs[:, 1]]]
+
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """(row, item_id, shingles shared, shingles of the item) for every item contained in a text."""
         offsets, data = utf8_buffer(pa.array([(t.as_py() or "").lower() for t in texts], texts.type))

@@ -107,6 +107,15 @@ def test_contaminated_documents_match_exact_containment(spark, odd, empty):
     assert decontaminate.drop_contaminated(empty, spark.createDataFrame(items[:1], "item_id long, text string")).count() == 0
 
 
+def test_short_items_are_always_found():
+    rng = np.random.default_rng(6)
+    words = [f"w{i}" for i in range(5000)]
+    items = [(i, " ".join(rng.choice(words, 3 + i % 12))) for i in range(600)]
+    texts = [" ".join([*rng.choice(words, 40), item, *rng.choice(words, 40)]) if i % 12 > 1 else item for i, item in items]
+    found = decontaminate.ItemIndex(items, 5, 0.8).matches(pa.array(texts))
+    assert {(row, item) for row, item, *_ in found} >= {(i, i) for i, _ in items}
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark, odd, empty):
     rng = np.random.default_rng(2)
     sizes = spark.createDataFrame([(i, None if i % 5 == 0 else f"s{i % 5}", int(rng.integers(0, 50))) for i in range(3000)],
