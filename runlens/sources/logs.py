@@ -27,7 +27,8 @@ LEVEL = r"(?:[A-Z]{5}|[A-Z]{4} |[A-Z]{3}  |[A-Z]{2}   |[A-Z]    )"
 PREFIX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (" + LEVEL + r") ([A-Za-z0-9_.$]+):(\d+) - "
 INTEGER = r"^-?[0-9]+\z"
 BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"  # with a length that is a multiple of 4
-WELL_FORMED = PREFIX + r"(?:[A-Za-z0-9_]+='[^']*' )+\z"
+# possessive: a line's pairs are matched without going back, however many there are
+WELL_FORMED = PREFIX + r"(?:[A-Za-z0-9_]++='[^']*+' )++\z"
 PAIR = r"([A-Za-z0-9_]+)='([^']*)' "
 
 STRING_KEYS = ["kind", "model", "query_name", "source_query_id", "query_hash", "status", "test_name",

@@ -83,3 +83,11 @@ def test_runs_and_threshold_can_be_chosen(spark, sf0001):
     failed = jobs.failed_queries(spark, sf0001, run_a=jobs.CANDIDATE_RUN, run_b=jobs.CANDIDATE_RUN)
     assert {r.run_id for r in failed.collect()} == {jobs.CANDIDATE_RUN}
     assert jobs.latency_diff_latest(spark, sf0001, threshold=0).count() >= jobs.latency_diff_latest(spark, sf0001).count()
+
+
+def test_line_with_very_many_pairs_is_parsed(spark):
+    # a made-up line: 20,000 pairs, and the same line without its last quote
+    line = "2024-06-01 00:00:01 INFO  SqlLogger:5 - kind='marker' " + "".join(f"k{i}='v' " for i in range(20_000))
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, line[:-2])], "log_file string, line_no long, line string")
+    got = logs.parse_run_log(lines).orderBy("line_no").collect()
+    assert [(r.kind, r.parse_error) for r in got] == [("marker", False), (None, True)]
