@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import chat, decontaminate, mixing, pii, quality, sharding, simhash, token_codes, toxicity
+from runlens.llm import (chat, collocations, decontaminate, lexical_search, main_text, mixing,
+                         pii, quality, sharding, simhash, token_codes, toxicity)
 from runlens.plans.runtime import fresh_folder
 from runlens.sources.tables import read_table
 
@@ -105,3 +106,19 @@ def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame
     """Every document with surrogates in place of personal data, and how many values were replaced."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return pii.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", DEFAULT_SURROGATE_KEY))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=20)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among those that occur 100 times."""
+    return collocations.collocations(read_table(spark, root, "documents"), least=100, top=2000)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.fit_main_text(pages)).withColumn("n_chars", F.char_length("text").cast("long"))

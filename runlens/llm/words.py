@@ -58,6 +58,25 @@ def word_spans(offsets: np.ndarray, data: np.ndarray, separators: np.ndarray) ->
     return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
 
 
+def word_slices(offsets: np.ndarray, data: np.ndarray, separators: np.ndarray, limit: int = PIECE_BYTES):
+    """The words of all texts in turn, as ``word_spans`` gives them, from about ``limit`` bytes at a time however long a text is."""
+    low = 0
+    while low < len(data):
+        high = low + limit
+        while high < len(data) and not len(gap := np.flatnonzero(separators[data[high:high + limit]])[:1]):
+            high += limit
+        high = min(high + int(gap[0]) if high < len(data) else high, len(data))
+        texts = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high, "right")] - low
+        starts, ends = word_spans(texts, data[low:high], separators)
+        yield starts + low, ends + low
+        low = high
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are in ascending order and do not overlap."""
     out = np.empty(len(starts), np.uint64)
