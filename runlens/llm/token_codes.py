@@ -19,10 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runlens.llm.words import SPACE, span_hashes, utf8_buffer, word_spans
+
 # A block closes once it has this many tokens; documents are never split.
 BLOCK_TOKENS = 1 << 18
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# Ids of words that a worker remembers; once it has so many, it keeps them and encodes other words each time.
+REMEMBERED_IDS = 8_000_000
 RANK_STEP = 512
 GROUP_CHARS = 1 << 20
 
@@ -104,19 +106,32 @@ def decode_ids(block) -> np.ndarray:
     return values
 
 
-def _core(word: bytes) -> tuple[bytes, bytes]:
-    """The word in lower case, and a full stop or comma at its end."""
-    if not word.isascii():
-        return word, b""
-    word = word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in b".," and word[-2:-1].isalpha() else (word, b"")
+def _cores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, leads: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes with ASCII words in lower case, and word spans with a final full stop or comma after a letter apart.
+
+    Words that may hold one of the tokenizer's control strings (they start like ``leads``) stay as they are.
+    """
+    special = data > 127
+    for lead in leads:
+        special[:-1] |= (data[:-1] == lead[0]) & (data[1:] == lead[1])
+    total = np.append(0, np.cumsum(special, dtype=np.int64))
+    plain = total[ends] == total[starts]
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[plain]] = 1
+    inside[ends[plain]] -= 1
+    upper = (data >= 65) & (data <= 90) & np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    data = np.where(upper, data + np.uint8(32), data)
+    last, before = data[np.maximum(ends - 1, 0)], data[np.maximum(ends - 2, 0)]
+    apart = np.flatnonzero(plain & (ends - starts > 1) & ((last == 46) | (last == 44)) & (before >= 97) & (before <= 122))
+    return data, np.insert(starts, apart + 1, ends[apart] - 1), np.insert(ends, apart, ends[apart] - 1)
 
 
 class TextEncoder:
     """Encodes texts word by word with a ``tokenizers`` file, remembering the ids of words seen.
 
     For tokenizers that lower-case, drop white space, part letters from marks and have a suffix for
-    word ends: then the ids of a text are those of its words in turn.
+    word ends: then the ids of a text are those of its words in turn. Words are looked up by 64-bit
+    hashes, a group of texts at a time; only words not seen before become Python objects.
     """
 
     def __init__(self, path: str):
@@ -126,22 +141,42 @@ class TextEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.leads = sorted({t.content.encode()[:2] for t in self.tokenizer.get_added_tokens_decoder().values()})
+        self.hashes = np.zeros(0, np.uint64)  # of the words seen, ascending
+        self.places = np.zeros((0, 2), np.int64)  # where each word's ids start in ``ids``, and how many there are
+        self.ids = np.zeros(0, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.encode().split() for text in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known = {b"": b""}
-        new = words.difference(self.known)
-        cores = {word: _core(word) for word in new}
-        self._learn(list({part for core in cores.values() for part in core}.difference(self.known)))
-        self.known.update((word, self.known[core] + self.known[end]) for word, (core, end) in cores.items())
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
-
-    def _learn(self, words: list[bytes], together: int = 500) -> None:
-        """Calls are dear, so words of letters alone are encoded in long rows: each ends with its first word-end token."""
+        offsets, data = utf8_buffer(pa.array(texts, pa.large_string()))
+        starts, ends = word_spans(offsets, data, SPACE)
+        if not len(starts):
+            return [b""] * len(texts)
+        data, starts, ends = _cores(data, starts, ends, self.leads)
+        hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        seen = np.append(self.hashes, np.uint64(0))[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        seen &= at < len(self.hashes)
+        places, pool = np.zeros((len(hashes), 2), np.int64), self.ids
+        places[seen] = self.places[at[seen]]
+        if not seen.all():
+            learned = self._learn([data[starts[i]:ends[i]].tobytes() for i in first[~seen]])
+            sizes = np.array([len(ids) for ids in learned]) // 4
+            places[~seen] = np.stack([len(pool) + np.cumsum(sizes) - sizes, sizes], axis=1)
+            pool = np.append(pool, np.frombuffer(b"".join(learned), "<u4"))
+            if len(pool) <= REMEMBERED_IDS:
+                self.hashes = np.insert(self.hashes, at[~seen], hashes[~seen])
+                self.places = np.insert(self.places, at[~seen], places[~seen], axis=0)
+                self.ids = pool
+        begin, size = places[word].T
+        done = np.append(0, np.cumsum(size))
+        tokens = pool[np.repeat(begin - done[:-1], size) + np.arange(done[-1])]
+        cut = done[np.searchsorted(starts, offsets)]
+        return [tokens[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])]
+
+    def _learn(self, words: list[bytes], together: int = 500) -> list[bytes]:
+        """The ids of each word. Calls are dear, so words of letters alone are encoded in long rows: each ends with its first word-end token."""
+        found: dict[bytes, bytes] = {}
         alone = [w for w in words if not w.decode().isalpha()]
         letters = list(set(words).difference(alone))
         rows = [letters[i:i + together] for i in range(0, len(letters), together)]
@@ -151,8 +186,9 @@ class TextEncoder:
                 alone += row
                 continue
             data = ids.tobytes()
-            self.known.update((word, data[4 * start:4 * end]) for word, start, end in zip(row, [0, *ends], ends))
-        self.known.update((word, ids.tobytes()) for word, ids in zip(alone, self._ids(alone)))
+            found.update((word, data[4 * start:4 * end]) for word, start, end in zip(row, [0, *ends], ends))
+        found.update((word, ids.tobytes()) for word, ids in zip(alone, self._ids(alone)))
+        return [found[word] for word in words]
 
     def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
