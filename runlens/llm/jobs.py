@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import (chat, collocations, decontaminate, lexical_search, main_text, mixing,
-                         pii, quality, sharding, simhash, token_codes, toxicity)
+                         pii, quality, sharding, simhash, token_codes, toxicity, training)
 from runlens.plans.runtime import fresh_folder
 from runlens.sources.tables import read_table
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE, MIX_REPEAT = 1.5, 2.0
 GOOD_QUALITY, TOXIC = 0.7, 0.3
+# Labelled documents that each model is fitted on; more labels are left unread.
+TRAINING_DOCUMENTS = {"quality": 4000, "toxic": 20_000}
 SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -28,9 +30,9 @@ def held_out() -> Column:
 
 
 def training_rows(spark: SparkSession, root: str, docs: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of the labelled documents that models may learn from."""
-    labels = read_table(spark, root, "labels").where(~held_out()).select("doc_id", label)
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    """(doc_id, text, label) of the labelled documents that models learn from; held-out labels are not read."""
+    labels = read_table(spark, root, "labels").where(~held_out())
+    return training.labelled_texts(docs, labels, label, TRAINING_DOCUMENTS[label])
 
 
 def tokenizer_path() -> str:

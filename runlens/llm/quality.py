@@ -18,8 +18,6 @@ STRIDE = 4        # a filter sees 8 bytes, every 4 bytes
 BLOCK = 256       # two neighbouring blocks are one chunk
 EMBEDDED, FILTERS, HIDDEN = 8, 32, 16
 BATCH_ROWS = 64
-# Labelled documents the network is fitted on; more labels are left unread.
-TRAINING_DOCUMENTS = 4000
 
 
 def _blocks(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +119,15 @@ class ByteConvNet:
                 "out": hidden.T @ error, "out_bias": np.array([error.sum()])}
 
 
-def fit_quality(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ByteConvNet:
-    """Fit the network on up to ``max_documents`` rows of (doc_id, text, quality), chosen by a hash of the id.
+def fit_quality(labelled: DataFrame) -> ByteConvNet:
+    """Fit the network on the rows of (doc_id, text, quality), all of which the driver reads: bound them first.
 
     Rows with a null label are left out. With no labelled rows at all the network is untrained.
     """
     rows = (labelled.where("quality is not null")
-            .select(F.xxhash64("doc_id").alias("order"), "doc_id", F.col("text").cast("string"), F.col("quality").cast("double"))
-            .orderBy("order", "doc_id").limit(max_documents).toArrow())
-    texts = pa.array(rows["text"].to_pylist(), pa.string())
+            .select("doc_id", F.col("text").cast("string"), F.col("quality").cast("double"))
+            .toPandas().sort_values("doc_id"))
+    texts = pa.array(rows["text"].where(rows["text"].notna(), None).tolist(), pa.string())
     return ByteConvNet().fit(texts, rows["quality"].to_numpy())
 
 

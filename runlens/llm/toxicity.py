@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from runlens.llm.storage import stored
 from runlens.llm.words import NOT_ALNUM, SPACE, pieces, span_hashes, utf8_buffer, word_spans
 
-# Labelled documents that the lexicon and the trees are fitted on; more labels are left unread.
-TRAINING_DOCUMENTS = 20_000
 LEXICON_TERMS = 500
 BEGINNINGS = (4, 5, 6, 8)  # bytes of a word that are terms of their own
 NEAR = 10                  # words within which "you" counts as addressed
@@ -173,15 +171,17 @@ def _raw(trees, rows: DataFrame, keep: list[str]) -> DataFrame:
     return trees.transform(rows).select(*keep, vector_to_array("probability")[1].alias("raw"))
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on up to ``max_documents`` rows of (doc_id, text, toxic), chosen by a hash of the id.
+def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit on the rows of (doc_id, text, toxic).
 
-    A quarter of them is kept from the trees and sets the calibration curve. If all labels are
-    equal or missing, nothing is learned and every score is zero.
+    A quarter of them, by a hash of the id, is kept from the trees and sets the calibration
+    curve. If all labels are equal or missing, nothing is learned and every score is zero.
     """
-    order = F.xxhash64("doc_id")
-    rows = stored(labelled.where("toxic is not null").select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("double"))
-                  .orderBy(order, "doc_id").limit(max_documents).withColumn("curve", F.pmod(order, F.lit(4)) == 0), "labelled-texts")
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    rows = stored(labelled.where("toxic is not null")
+                  .select("doc_id", F.col("text").cast("string"), F.col("toxic").cast("double"))
+                  .withColumn("curve", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+                  .repartition(tasks, "doc_id").sortWithinPartitions("doc_id"), "labelled-texts")
     if rows.where("not curve").select("toxic").distinct().count() < 2:
         return ToxicityModel(np.zeros(0, np.uint64), None, None)
     lexicon = learn_lexicon(rows.where("not curve"))

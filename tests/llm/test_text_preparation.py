@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from runlens.llm import (chat, decontaminate, jobs, mixing, pii, quality, sharding, simhash, sketches, token_codes,
-                         toxicity)
+                         toxicity, training)
 from runlens.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string, fingerprint string"
@@ -144,7 +144,7 @@ def tokenizer():
 def test_token_files_round_trip(spark, odd, empty, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
-    more = spark.createDataFrame([(200, "It's 12 O'Clock,x. <|endoftext|> İstanbul ΣΑΣ क़́ é"), (201, "a\x1cb\x85c. D..")], "doc_id long, text string")
+    more = spark.createDataFrame([(200, "It's 12 O'Clock,x. <|endoftext|> İstanbul ΣΑΣ क़́ é"), (201, "a\x1cb\x85c. D.."), (202, "A<|EndOfText|> B<|endoftext|>, <|STARTOFTEXT|>. X<|")], "doc_id long, text string")
     docs = odd.select("doc_id", "text").union(more)
     out = tempfile.mkdtemp(prefix="tokens-") + "/files"
     token_codes.write_token_files(docs, tokenizer, out, 2)
@@ -278,6 +278,16 @@ def test_short_addresses_do_not_run_out_of_surrogates(spark):
     assert not values & {r.surrogate for r in pairs} and all(re.fullmatch(r"[a-z]+@[a-z]\.com", r.surrogate) for r in pairs)
 
 
+def test_only_chosen_labelled_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(i, "x" * (i * 100)) for i in range(900)] + [(5, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 3 else None) for i in range(0, 2000)], "doc_id long, toxic int")
+    rows = training.labelled_texts(docs, labels, "toxic", 100).collect()
+    assert len({r.doc_id for r in rows}) == len(rows) and 50 < len(rows) <= 100 and all(len(r.text) <= training.LONGEST_TEXT for r in rows)
+    assert all(r.doc_id % 3 and r.toxic == r.doc_id % 2 and len(r.text) == r.doc_id * 100 for r in rows)
+    every = training.labelled_texts(docs, labels, "toxic", 10_000, max_bytes=1 << 20)
+    assert {r.doc_id for r in every.collect()} == {i for i in range(900) if i % 3}
+
+
 def test_models_tell_held_out_documents_apart(spark, odd, empty):
     # Made-up texts: bad ones are full of signs, rude ones call names.
     rng = np.random.default_rng(8)
