@@ -22,6 +22,7 @@ from runlens.operators import harvest as hv
 from runlens.operators import redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
+from runlens.sources.run_archive import RunArchive
 from runlens.sources.tables import ARCHIVE_TABLES, read_history, read_star, read_table, table_path
 from runlens.streaming import archive_stream
 from runlens.streaming import live_counters as live
@@ -300,36 +301,54 @@ def merge_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     return archive.merge_runs(read_table(spark, root, "sql_headers"), fresh)
 
 
-def _load_protocol(spark: SparkSession, root: str, protocol: str, archive_root: str,
-                   parsed: DataFrame | None = None) -> DataFrame:
-    names = archive.PROTOCOL_TABLES[protocol]
-    archive.seed_archive(spark, archive_root, {n: read_table(spark, root, n) for n in names})
-    return archive.load_logs(spark, spread(_lines(spark, root)), read_table(spark, root, "redaction_policy"),
-                             archive_root, protocol, parsed=parsed)
+def _archive_logs(spark: SparkSession, root: str, protocols: tuple[str, ...], path: str | None) -> tuple[RunArchive, DataFrame]:
+    """Load the run logs below ``root`` into the archive at ``path``, or into a new one; a new one starts from the archived tables."""
+    kept = RunArchive(spark, path or fresh_folder(spark, "archive"))
+    if not kept.exists():
+        kept.import_tables({n: read_table(spark, root, n) for p in (protocols if path is None else archive.PROTOCOL_TABLES)
+                            for n in archive.PROTOCOL_TABLES[p]})
+    return kept, kept.load_logs(spread(_lines(spark, root)), read_table(spark, root, "redaction_policy"), protocols)
 
 
-def archive_sql_log(spark: SparkSession, root: str) -> DataFrame:
-    """Load the SQL run logs into a run archive seeded from the archived tables; rows stored per run."""
-    return _load_protocol(spark, root, "sql", fresh_folder(spark, "archive"))
+def archive_sql_log(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Load the SQL run logs into the run archive, by default a new one; rows stored per run."""
+    return _archive_logs(spark, root, ("sql",), archive_path)[1]
 
 
-def archive_xmla_log(spark: SparkSession, root: str) -> DataFrame:
-    """Load the XMLA run logs into a run archive seeded from the archived tables; rows stored per run."""
-    return _load_protocol(spark, root, "xmla", fresh_folder(spark, "archive"))
+def archive_xmla_log(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Load the XMLA run logs into the run archive, by default a new one; rows stored per run."""
+    return _archive_logs(spark, root, ("xmla",), archive_path)[1]
+
+
+def archive_run_logs(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Load the run logs of both protocols into the run archive, by default a new one; rows stored per run."""
+    return _archive_logs(spark, root, ("sql", "xmla"), archive_path)[1]
+
+
+def compare_archive(spark: SparkSession, archive_path: str, runs: str, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
+    """The SQL and XMLA verdicts for two runs of an archive, given as 'run a, run b'; reads nothing but the archive."""
+    a, b = cmp.parse_run_list(runs)
+    kept = RunArchive(spark, archive_path)
+    sql = cmp.compare_sql_runs(kept.read("sql_headers"), kept.read("sql_details"), a, b, threshold)
+    xmla = cmp.compare_xmla_runs(kept.read("xmla_headers"), kept.read("xmla_responses"), a, b, threshold)
+    return sql.select(F.lit("sql").alias("protocol"), "*").unionByName(xmla.select(F.lit("xmla").alias("protocol"), "*"))
+
+
+def compare_archived_runs(spark: SparkSession, root: str, runs: str = f" {CANDIDATE_RUN} , {LOGGED_RUN_B} ", threshold: float = 50,
+                          archive_path: str | None = None) -> DataFrame:
+    """Archive the run logs for good, then compare two runs of that archive, logged or earlier ones."""
+    kept, _ = _archive_logs(spark, root, ("sql", "xmla"), archive_path)
+    return compare_archive(spark, kept.path, runs, threshold)
 
 
 def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
     """Archive the SQL logs, then the seven-check verdict for the two logged runs."""
-    archive_root = fresh_folder(spark, "archive")
-    parsed = archive.stage_parsed(
-        spark, spread(_lines(spark, root)), archive_root, read_table(spark, root, "redaction_policy"))  # parsed once, used twice
-    _load_protocol(spark, root, "sql", archive_root, parsed).collect()  # a handful of (table, run) counts
-    h = archive.read_archive(spark, archive_root, "sql_headers")
-    d = archive.read_archive(spark, archive_root, "sql_details")
-    parity_logs = logs.count_parity_logs(parsed, LOGGED_RUN_A, LOGGED_RUN_B)
+    kept, _ = _archive_logs(spark, root, ("sql",), None)
+    parity_logs = count_parity_logs(spark, root)
     extra = cmp.check("count_parity_logs", parity_logs.agg(
         F.when(F.bool_and("table_passed"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("violations")))
-    return cmp.compare_sql_runs(h, d, LOGGED_RUN_A, LOGGED_RUN_B, LATENCY_THRESHOLD, extra_checks=[extra])
+    return cmp.compare_sql_runs(kept.read("sql_headers"), kept.read("sql_details"), LOGGED_RUN_A, LOGGED_RUN_B, LATENCY_THRESHOLD,
+                                extra_checks=[extra])
 
 
 # --- run statistics ------------------------------------------------------------------------------

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from runlens.__main__ import main
 from runlens.operators import compare as cmp
 from runlens.plans import jobs
-from runlens.sources import archive
+from runlens.sources.run_archive import RunArchive
 from runlens.sources.tables import read_table
 from tests.conftest import spark_rows
 
 
-def _load(spark, root, archive_root):
-    archive.seed_archive(spark, archive_root, {n: read_table(spark, root, n) for n in ("sql_headers", "sql_details")})
-    return archive.load_logs(spark, read_table(spark, root, "run_log_lines"),
-                             read_table(spark, root, "redaction_policy"), archive_root, "sql")
+def _load(spark, root, path):
+    kept = RunArchive(spark, path)
+    if not kept.exists():
+        kept.import_tables({n: read_table(spark, root, n) for n in ("sql_headers", "sql_details")})
+    return kept.load_logs(read_table(spark, root, "run_log_lines"), read_table(spark, root, "redaction_policy"), ("sql",))
 
 
 def test_logged_runs_replace_archived_rows_and_reload_is_idempotent(spark, sf001):
     out = tempfile.mkdtemp(prefix="archive-")
     first = sorted(tuple(r) for r in _load(spark, sf001, out).collect())
-    headers_once = spark_rows(archive.read_archive(spark, out, "sql_headers"))
-    details_once = spark_rows(archive.read_archive(spark, out, "sql_details"))
+    headers_once = spark_rows(RunArchive(spark, out).read("sql_headers"))
+    details_once = spark_rows(RunArchive(spark, out).read("sql_details"))
     second = sorted(tuple(r) for r in _load(spark, sf001, out).collect())
     assert first == second
-    assert spark_rows(archive.read_archive(spark, out, "sql_headers")) == headers_once
-    assert spark_rows(archive.read_archive(spark, out, "sql_details")) == details_once
+    assert spark_rows(RunArchive(spark, out).read("sql_headers")) == headers_once
+    assert spark_rows(RunArchive(spark, out).read("sql_details")) == details_once
 
     # stored rows of a logged run are exactly the rows derived from its log lines
     fresh = jobs.sql_log_headers(spark, sf001)
@@ -40,14 +44,14 @@ def test_logged_runs_replace_archived_rows_and_reload_is_idempotent(spark, sf001
     # runs absent from the logs are untouched, repeats included
     logged = {r[1] for r in first}
     kept = read_table(spark, sf001, "sql_headers").filter(~F.col("run_id").isin(list(logged)))
-    assert archive.read_archive(spark, out, "sql_headers").filter(~F.col("run_id").isin(list(logged))).count() \
+    assert RunArchive(spark, out).read("sql_headers").filter(~F.col("run_id").isin(list(logged))).count() \
         == kept.count()
 
 
 def test_redaction_applied_before_archiving(spark, sf001):
     out = tempfile.mkdtemp(prefix="archive-")
     _load(spark, sf001, out).collect()
-    d = archive.read_archive(spark, out, "sql_details").filter(F.col("run_id").isin(jobs.LOGGED_RUN_A, jobs.LOGGED_RUN_B))
+    d = RunArchive(spark, out).read("sql_details").filter(F.col("run_id").isin(jobs.LOGGED_RUN_A, jobs.LOGGED_RUN_B))
     r = jobs.redact_result_rows(spark, sf001)
     assert spark_rows(d.select("run_id", "execution_id", "rownumber", "model", "row_hash", "row_text")) == \
         spark_rows(r)
@@ -108,16 +112,16 @@ def test_reloaded_run_without_detail_lines_loses_its_old_details(spark, sf0001):
                                      ("r2", "m", "q", None, "h", "SUCCEEDED", 1, 1, "t", 1, None, 5)], SQL_HEADERS)
     details = spark.createDataFrame([("r1", "m", "q", None, "h", "SUCCEEDED", 1, 1, 1, "x", "raw"),
                                      ("r2", "m", "q", None, "h", "SUCCEEDED", 1, 1, 1, "x", "raw")], SQL_DETAILS)
-    archive.seed_archive(spark, out, {"sql_headers": headers, "sql_details": details})
+    RunArchive(spark, out).import_tables({"sql_headers": headers, "sql_details": details})
     line = ("2024-06-01 00:00:01 INFO  SqlLogger:5 - kind='header' runId='r1' execution_id='9' model='m' "
             "query_name='q' query_hash='h' status='FAILED' session_id='1' test_name='t' concurrent_users='1' ")
     lines = spark.createDataFrame([("f", 1, line)], "log_file string, line_no bigint, line string")
-    counts = {(r.table_name, r.run_id): r.rows for r in archive.load_logs(
-        spark, lines, read_table(spark, sf0001, "redaction_policy"), out, "sql").collect()}
+    counts = {(r.table_name, r.run_id): r.rows for r in RunArchive(spark, out).load_logs(
+        lines, read_table(spark, sf0001, "redaction_policy"), ("sql",)).collect()}
     assert counts == {("sql_headers", "r1"): 1, ("sql_details", "r1"): 0}
-    d = archive.read_archive(spark, out, "sql_details")
+    d = RunArchive(spark, out).read("sql_details")
     assert {r.run_id for r in d.collect()} == {"r2"}
-    h = archive.read_archive(spark, out, "sql_headers")
+    h = RunArchive(spark, out).read("sql_headers")
     assert sorted((r.run_id, r.execution_id) for r in h.collect()) == [("r1", 9), ("r2", 1)]
 
 
@@ -126,3 +130,42 @@ def test_per_model_verdict_counts_models_with_different_counts(spark, sf001):
     per = jobs.count_parity_per_model(spark, sf001)
     for table, check in (("sql_headers", "count_parity_headers"), ("sql_details", "count_parity_details")):
         assert v[check] == per.filter((F.col("table_name") == table) & ~F.col("passed")).count()
+
+
+def test_archive_outlives_the_job_and_is_compared_from_the_command_line(spark, sf0001):
+    path, out = tempfile.mkdtemp(prefix="archive-") + "/runs", tempfile.mkdtemp(prefix="cli-") + "/verdict"
+    main(["archive_run_logs", sf0001, "--archive", path])
+    stored = {f for f in Path(path).rglob("*.parquet")}
+    runs = f" {jobs.CANDIDATE_RUN} , {jobs.LOGGED_RUN_B} "
+    main(["compare_archive", path, "--runs", runs, "--threshold", "50", "--out", out])
+    first = spark_rows(spark.read.parquet(out))
+    assert first == spark_rows(jobs.compare_archived_runs(spark, sf0001, archive_path=path)) and len(first) == 14
+    # a second load adds the logged runs only
+    added = [f for f in Path(path).rglob("*.parquet") if f not in stored]
+    assert sum(f.stat().st_size for f in added) < sum(f.stat().st_size for f in stored)
+    assert not any(jobs.CANDIDATE_RUN in str(f) for f in added)
+    # the rows equal those of the verdicts over the merged tables
+    h, d = RunArchive(spark, path).read("sql_headers"), RunArchive(spark, path).read("sql_details")
+    want = {r.check_name: r.violations for r in cmp.compare_sql_runs(h, d, jobs.CANDIDATE_RUN, jobs.LOGGED_RUN_B, 50).collect()}
+    assert {r[1]: r[2] for r in first if r[0] == "sql"} == want
+    with pytest.raises(SystemExit):
+        main(["compare_archive", path, "--runs", "only-one"])
+
+
+def test_corrected_file_leaves_no_quarantine_and_no_raw_text(spark):
+    # made-up log lines: the texts must not be stored, also where the line is cut off
+    head = "2024-06-01 00:00:01 INFO  SqlLogger:5 - kind='detail' runId='r' execution_id='1' rownumber='1' "
+    policy = spark.createDataFrame([("open", False, True, True), ("shut", True, True, True)],
+                                   "model_key string, redact_raw_data boolean, log_result_rows boolean, log_response_body boolean")
+    lines = lambda *texts: spark.createDataFrame([(f, n, t) for f, n, t in texts], "log_file string, line_no bigint, line string")
+    kept = RunArchive(spark, tempfile.mkdtemp(prefix="archive-"))
+    kept.load_logs(lines(("f", 1, head + "model='shut' row_text='c2VjcmV0"), ("f", 2, head + "model='open' row_text='b3Blbg"),
+                         ("f", 3, head + "row_text='c2VjcmV0' x"), ("g", 1, "stack trace")), policy)
+    assert {(r.log_file, r.line_no): r.line for r in kept.quarantine().collect()} == {
+        ("f", 1): head + "model='shut' row_text='REDACTED", ("f", 2): head + "model='open' row_text='b3Blbg",
+        ("f", 3): head + "row_text='REDACTED", ("g", 1): "stack trace"}
+    kept.load_logs(lines(("f", 1, head + "model='shut' row_text='c2VjcmV0' ")), policy)
+    assert [tuple(r) for r in kept.quarantine().collect()] == [("g", 1, "stack trace")]
+    assert [r.row_text for r in kept.read("sql_details").collect()] == ["REDACTED"]
+    assert kept.replaced_loads().count() == 0  # the first load still counts for file g
+    assert all(b"c2VjcmV0" not in f.read_bytes() and b"secret" not in f.read_bytes() for f in Path(kept.path).rglob("*.parquet"))

@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-              and list(inspect.signature(fn).parameters) == ["spark", "root"])
+              and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"])
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -19,11 +19,11 @@ BOUNDED_SINGLE_PARTITION = {"top_latency_changes", "hierarchize_cells", "members
                             "limit_zero_measures", "compare_logged_runs", "member_properties"}
 # Jobs that write or stream before returning; their plans are checked through the operators they use.
 WRITING = {"harvest_workload", "harvest_workload_long_texts", "archive_sql_log", "archive_xmla_log",
-           "compare_logged_runs", "snapshot_catalog_results", "archive_log_stream", "live_counters"}
+           "compare_logged_runs", "archive_run_logs", "compare_archived_runs", "snapshot_catalog_results", "archive_log_stream", "live_counters"}
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-              and list(inspect.signature(fn).parameters) == ["spark", "root"] and name not in WRITING)
+              and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"] and name not in WRITING)
 
 
 def plan_text(df) -> str:

@@ -68,8 +68,8 @@ def test_log_files_read_whole_with_line_numbers(spark):
 
 
 def test_text_log_files_stream_like_a_batch_load(spark, sf0001):
-    from runlens.sources import archive
     from runlens.sources.archive import read_archive
+    from runlens.sources.run_archive import RunArchive
     # log files written for the test from the sample lines, one text file per log
     lines = read_table(spark, sf0001, "run_log_lines")
     landing = tempfile.mkdtemp(prefix="logs-")
@@ -83,7 +83,7 @@ def test_text_log_files_stream_like_a_batch_load(spark, sf0001):
     q = archive_stream.archive_stream(archive_stream.read_log_stream(spark, landing), policy, out, out + "/_ck")
     q.awaitTermination()
     batch = tempfile.mkdtemp(prefix="batch-archive-")
-    archive.load_logs(spark, logs.read_log_files(spark, landing), policy, batch, "sql").collect()
+    RunArchive(spark, batch).load_logs(logs.read_log_files(spark, landing), policy, ("sql",)).collect()
     for name in ("sql_headers", "sql_details"):
-        assert spark_rows(read_archive(spark, out, name)) == spark_rows(read_archive(spark, batch, name))
+        assert spark_rows(read_archive(spark, out, name)) == spark_rows(RunArchive(spark, batch).read(name))
     assert read_archive(spark, out, "sql_headers").count() > 0
