@@ -19,7 +19,7 @@ from runlens.operators import compare as cmp
 from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
-from runlens.operators import redact, snapshot, stats
+from runlens.operators import history, redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
 from runlens.sources.run_archive import RunArchive
@@ -351,6 +351,23 @@ def compare_logged_runs(spark: SparkSession, root: str) -> DataFrame:
                                 extra_checks=[extra])
 
 
+# --- histories over all runs ----------------------------------------------------------------------
+
+def verdict_history(spark: SparkSession, root: str, threshold: float = LATENCY_THRESHOLD) -> DataFrame:
+    """The verdict of every regression run and the next one, SQL and XMLA, and where each check first failed."""
+    return history.verdict_history(*_archive(spark, root, *ARCHIVE_TABLES), threshold)
+
+
+def result_history(spark: SparkSession, root: str) -> DataFrame:
+    """The different answers each SQL query has given over all runs, and where each began and ended."""
+    return history.result_history(*_archive(spark, root, "sql_headers", "sql_details"))
+
+
+def latency_shift(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
+    """Per query and load level, whether latency really changed between two SQL runs, from all their executions."""
+    return history.latency_shift(read_table(spark, root, "sql_headers"), run_a, run_b)
+
+
 # --- run statistics ------------------------------------------------------------------------------
 
 def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
