@@ -141,3 +141,38 @@ def write_query_extracts(harvest: DataFrame, path: str, by: tuple[str, ...] = ("
      .option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+# Parts of a query text, left to right: quoted and bracketed ones, words, numbers, white space, and what lies between.
+TEXT_PARTS = (r"""'[^']*'|&\[[^\]]*\]|"[^"]*"|\[[^\]]*\]|[A-Za-z_][A-Za-z0-9_]*|[0-9]+(?:\.[0-9]+)?|[ \t\n\r]+|"""
+              r"""[^'"&\[A-Za-z0-9_ \t\n\r]+|(?s:.)""")
+
+
+def query_template(text: str | Column) -> Column:
+    """The text with ? for strings and numbers and &? for member keys, lists of them as one, in lower case and single-spaced.
+
+    Quotes and brackets close at the next closing sign; one that never closes is plain text.
+    """
+    def plain(part: Column) -> Column:
+        first = F.substring(part, 1, 1)
+        return (F.when((first == "'") & (F.length(part) > 1), "?").when(part.startswith("&["), "&?")
+                .when(first.between("0", "9"), "?").when(first.isin(" ", "\t", "\n", "\r"), " ").otherwise(part))
+
+    parts = F.regexp_extract_all(text, F.lit(TEXT_PARTS), 0)
+    joined = F.array_join(F.transform(parts, plain), "")
+    one = F.regexp_replace(joined, r"\?(?:[, ]*+\?)*+", "?")
+    return F.translate(F.trim(one), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def regression_suite(history: dict[str, DataFrame], as_of: str, days: int = 60, min_length: int = 1) -> DataFrame:
+    """One query for each template of the workload: the text that ran most often, of equal ones the least.
+
+    Templates are made from distinct texts, so a text that ran a million times is taken apart once.
+    """
+    group = ["query_language", "cube_name"]
+    texts = (eligible_history(history, as_of, days, min_length).groupBy(*group, "query_text")
+             .agg(F.count("*").alias("n"), F.max(F.col("query_id").cast("string")).alias("source_query_id")))
+    best = F.min(F.struct((-F.col("n")).alias("rank"), "query_text", "source_query_id"))
+    return (texts.groupBy(*group, query_template("query_text").alias("template"))
+            .agg(F.count("*").alias("texts"), F.sum("n").alias("executions"), best.alias("b"))
+            .select(*group, "template", "texts", "executions", "b.query_text", "b.source_query_id"))

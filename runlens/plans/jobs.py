@@ -19,7 +19,7 @@ from runlens.operators import compare as cmp
 from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
-from runlens.operators import history, redact, snapshot, stats
+from runlens.operators import failures, history, redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
 from runlens.sources.run_archive import RunArchive
@@ -75,6 +75,15 @@ def harvest_by_execution(spark: SparkSession, root: str) -> DataFrame:
                               weight="execution")
 
 
+def regression_suite(spark: SparkSession, root: str) -> DataFrame:
+    """One representative query per query template of the workload; writes one extract per cube and language."""
+    folder = fresh_folder(spark, "regression-suite")
+    hv.regression_suite(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS).write.parquet(folder + "/suite")
+    suite = spark.read.parquet(folder + "/suite")
+    hv.write_query_extracts(suite.withColumnRenamed("query_text", "inbound_text"), folder + "/files")
+    return suite
+
+
 def eligible_history(spark: SparkSession, root: str) -> DataFrame:
     """Eligible SQL history of cube 'Store Sales', one row per query with plan and result."""
     return hv.eligible_history(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS, min_length=1,
@@ -283,6 +292,12 @@ def redact_responses(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "execution_id", "model", "response_hash", "soap_body_hash", "response_text")
 
 
+def failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Failed executions of the logged runs by the error in their stack trace."""
+    failed = {"sql": sql_log_headers(spark, root).where("status = 'FAILED'"), "xmla": xmla_log_headers(spark, root).where("status = 'FAILED'")}
+    return failures.failure_causes(spread(_lines(spark, root)), failed)
+
+
 def fingerprint_responses(spark: SparkSession, root: str) -> DataFrame:
     """Response hashes recomputed from the logged envelopes and checked against the logged values."""
     return fp.fingerprint_responses(logs.xmla_log_responses(_parsed(spark, root, "XmlaLogger", ("response",))))

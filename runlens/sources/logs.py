@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.exprs import parse_utc
+from runlens.plans.runtime import broadcast_small
 
 # The key that carries the run id in every message.
 RUN_ID_KEY = "runId"
@@ -52,12 +53,22 @@ RESPONSE_COLUMNS = ["run_id", "model", "query_name", "source_query_id", "query_h
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Read log files into (log_file, line_no, line), one row per physical line.
 
-    Each file is read whole and split on newlines, which gives exact 1-based
-    line numbers; files are the unit of parallelism, as rotated logs are.
+    Large files are read in byte ranges by many tasks. A line's number is its place in its
+    range plus the lines of the file's earlier ranges, which a first pass over the files
+    counts. Should Spark cut the files differently in the two passes, the job fails rather
+    than misnumber lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("log_file"), F.col("value"))
-    return lines_of_files(files)
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (rows.groupBy("log_file", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    place = F.col("_id") - F.col("_first")
+    number = F.when((place >= 0) & (place < F.col("_n")), F.col("_before") + place + 1).otherwise(
+        F.raise_error(F.lit("log files were cut differently while their lines were counted")).cast("long"))
+    # a row per range: broadcast while few, and joined by sorting beyond
+    return rows.join(broadcast_small(ranges), ["log_file", "_start"], "left").select("log_file", number.alias("line_no"), "line")
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from runlens.sources.tables import read_table
 BOUNDED_SINGLE_PARTITION = {"top_latency_changes", "hierarchize_cells", "members_page", "count_parity_logs",
                             "limit_zero_measures", "compare_logged_runs", "member_properties"}
 # Jobs that write or stream before returning; their plans are checked through the operators they use.
-WRITING = {"harvest_workload", "harvest_workload_long_texts", "archive_sql_log", "archive_xmla_log",
+WRITING = {"harvest_workload", "regression_suite", "harvest_workload_long_texts", "archive_sql_log", "archive_xmla_log",
            "compare_logged_runs", "archive_run_logs", "compare_archived_runs", "snapshot_catalog_results", "archive_log_stream", "live_counters"}
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
