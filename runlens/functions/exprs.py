@@ -34,7 +34,7 @@ QUICK_MONEY_LIMIT = 1e7
 
 
 def cents(c: str | Column) -> Column:
-    """The value in hundredths, rounded half away from zero, as a long.
+    """The value in hundredths, rounded half away from zero, as a decimal(22, 0).
 
     The usual case is plain double arithmetic: when |x| < 10^7 and x * 100 is
     not within 1e-4 of a half, rounding x * 100 gives the same hundredths as
@@ -44,16 +44,15 @@ def cents(c: str | Column) -> Column:
     x = col_of(c)
     scaled = F.abs(x * F.lit(100))
     near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) < F.lit(1e-4)
-    quick = (F.signum(x) * F.floor(scaled + F.lit(0.5))).cast("long")
-    exact = (F.round(x.cast("decimal(38,18)"), 2) * 100).cast("long")
+    quick = (F.signum(x) * F.floor(scaled + F.lit(0.5))).cast("long").cast("decimal(22,0)")
+    exact = (F.round(x.cast("decimal(38,18)"), 2) * 100).cast("decimal(22,0)")
     return F.when((F.abs(x) < F.lit(QUICK_MONEY_LIMIT)) & ~near_half, quick).otherwise(exact)
 
 
 def sum_money(c: str | Column, scale: int = 2) -> Column:
     """Exact sum of values each rounded half away from zero to two decimals, as decimal(38,2).
 
-    The sum runs over long hundredths, which keeps the aggregation buffer a
-    primitive and the result exact.
+    The sum runs over whole hundredths in a decimal wide enough for any total.
     """
     if scale != 2:
         return F.sum(round_money(c, scale)).cast(f"decimal(38,{scale})")

@@ -124,10 +124,10 @@ def observed_concurrency(headers: DataFrame, blocks: int = 1024, rows_per_block:
 
     An execution is in flight during [header_ts, header_ts + duration_ms); zero
     and NULL durations never count. Starts and ends at one instant net out.
-    The running sum over time is computed per time block and offset by the
-    totals of earlier blocks, so no task holds a whole run. A run is cut into
-    at least ``blocks`` blocks, more when it has many instants, so a block
-    holds about ``rows_per_block`` instants or fewer on average.
+    The running sum over time is computed per block of instants and offset by the
+    totals of earlier blocks, so no task holds a whole run. Blocks hold about as many
+    instants each, wherever in time those lie: they are cut from counts per second, at
+    least ``blocks`` of them in a run, more where ``rows_per_block`` would be exceeded.
     """
     e = executions(headers).filter(F.col("duration_ms") > 0).select(
         "run_id", F.unix_micros("header_ts").alias("_s"), (F.col("duration_ms") * 1000).alias("_d"))
@@ -135,13 +135,13 @@ def observed_concurrency(headers: DataFrame, blocks: int = 1024, rows_per_block:
         F.struct(F.col("_s").alias("t"), F.lit(1).alias("d")),
         F.struct((F.col("_s") + F.col("_d")).alias("t"), F.lit(-1).alias("d")))).alias("ev"))
     net = (deltas.groupBy("run_id", F.col("ev.t").alias("t")).agg(F.sum("ev.d").alias("net"))
-           .filter(F.col("net") != 0))
-    span = (net.groupBy("run_id").agg(
-        F.min("t").alias("_t0"), F.max("t").alias("_t1"),
-        F.greatest(F.lit(blocks), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_block))).cast("long").alias("_nb")))
-    nb = F.col("_nb")
-    blocked = net.join(span, "run_id").withColumn(
-        "block", F.floor((F.col("t") - F.col("_t0")) * nb / (F.col("_t1") - F.col("_t0") + 1)).cast("long"))
+           .filter(F.col("net") != 0).withColumn("second", F.floor(F.col("t") / F.lit(1_000_000))))
+    run = Window.partitionBy("run_id")
+    before = run.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = F.least(F.lit(rows_per_block), F.ceil(F.sum("n").over(run) / F.lit(blocks)))
+    seconds = net.groupBy("run_id", "second").agg(F.count("*").alias("n")).select(
+        "run_id", "second", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / per_block).alias("block"))
+    blocked = net.join(seconds, ["run_id", "second"])
     w_in = Window.partitionBy("run_id", "block").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     local = (blocked.withColumn("_sum", F.sum("net").over(w_in))
              .withColumn("_peak", F.max("_sum").over(w_in)))

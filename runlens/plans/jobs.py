@@ -19,7 +19,7 @@ from runlens.operators import compare as cmp
 from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
-from runlens.operators import failures, history, redact, snapshot, stats
+from runlens.operators import audit, failures, history, redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
 from runlens.sources.run_archive import RunArchive
@@ -373,6 +373,11 @@ def verdict_history(spark: SparkSession, root: str, threshold: float = LATENCY_T
     return history.verdict_history(*_archive(spark, root, *ARCHIVE_TABLES), threshold)
 
 
+def audit_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Faults of the archive that would falsify a comparison or expose raw data, per table and run."""
+    return audit.audit_archive(dict(zip(ARCHIVE_TABLES, _archive(spark, root, *ARCHIVE_TABLES))), read_table(spark, root, "redaction_policy"))
+
+
 def result_history(spark: SparkSession, root: str) -> DataFrame:
     """The different answers each SQL query has given over all runs, and where each began and ended."""
     return history.result_history(*_archive(spark, root, "sql_headers", "sql_details"))
