@@ -13,8 +13,9 @@ A candidate counts once its exact shingles are compared with the item's.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from runlens.llm.words import NOT_ALNUM, pieces, shingle_hashes, span_hashes, ut
 BLOCK_BYTES = 16 << 20
 # Items of up to this many shingles are looked up by all of them.
 FEW_SHINGLES = 8
+# Bins of document windows that are filled at once.
+BINS = 1 << 22
 WORD = re.compile(r"[a-z0-9\u0080-\U0010ffff]+")
 
 
@@ -36,6 +39,17 @@ def shingles(text: str, k: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
+def _runs(text: str, k: int) -> Iterator[tuple[str, ...]]:
+    """The runs of ``shingles`` one after another, repeats included."""
+    words = (m[0] for m in WORD.finditer(text.lower()))
+    run = deque(islice(words, k), k)
+    if run:
+        yield tuple(run)
+    for word in words:
+        run.append(word)
+        yield tuple(run)
+
+
 class ItemIndex:
     """The sketches of a block of benchmark items, and their exact shingles."""
 
@@ -63,29 +77,39 @@ class ItemIndex:
         found = [np.zeros((0, 2), np.int64)]
         first = np.searchsorted(owner, owner)
         place = np.arange(len(owner)) - first
+        length = np.searchsorted(owner, owner, "right") - first
         for size, wanted, item in self.classes:
             if size == FEW_SHINGLES:
                 found.append(self._sharing_enough(hashes, owner, wanted, item))
                 continue
-            step, bins = 3 * size, 8 * size
-            window = place // step
-            # a window holds its own stretch and the first shingles of the next one
-            tail = (place % step < size) & (window > 0)
-            number = np.concatenate([first + window, (first + window - 1)[tail]])
-            values = np.concatenate([hashes, hashes[tail]])
-            text = np.concatenate([owner, owner[tail]])
-            names, number = np.unique(number, return_inverse=True)
-            lowest = np.full(len(names) * bins, np.iinfo(np.uint64).max)
-            np.minimum.at(lowest, number * bins + (values % np.uint64(bins)).astype(np.int64), values)
-            text_of = np.zeros(len(names), np.int64)
-            text_of[number] = text
+            # a text with fewer shingles than its share of the class's smallest item holds none of them
+            enough = length >= self.containment * min(len(self.items[at][1]) for at in np.unique(item))
+            found.append(self._sharing_minimum(hashes[enough], owner[enough], first[enough], place[enough], size, wanted, item))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _sharing_minimum(self, hashes, owner, first, place, size: int, wanted: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """(text, item) pairs where a window of the text has one of the item's shingles as the minimum of its bin."""
+        step, bins = 3 * size, 8 * size
+        window = place // step
+        # a window holds its own stretch and the first shingles of the next one
+        tail = (place % step < size) & (window > 0)
+        number = np.concatenate([first + window, (first + window - 1)[tail]])
+        values, text = np.concatenate([hashes, hashes[tail]]), np.concatenate([owner, owner[tail]])
+        names, number = np.unique(number, return_inverse=True)
+        text_of = np.zeros(len(names), np.int64)
+        text_of[number] = text
+        found, together = [np.zeros((0, 2), np.int64)], max(1, BINS // bins)
+        for low in range(0, len(names), together):
+            own = slice(None) if len(names) <= together else (number >= low) & (number < low + together)
+            lowest = np.full(min(together, len(names) - low) * bins, np.iinfo(np.uint64).max)
+            np.minimum.at(lowest, (number[own] - low) * bins + (values[own] % np.uint64(bins)).astype(np.int64), values[own])
             lo = np.searchsorted(wanted, lowest, "left")
             count = np.searchsorted(wanted, lowest, "right") - lo
             hit = np.flatnonzero(count)
             times = count[hit]
             at = np.repeat(lo[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            found.append(np.stack([np.repeat(text_of[hit // bins], times), item[at]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            found.append(np.stack([np.repeat(text_of[low + hit // bins], times), item[at]], axis=1))
+        return np.concatenate(found)
 
     def _sharing_enough(self, hashes: np.ndarray, owner: np.ndarray, wanted: np.ndarray, item: np.ndarray) -> np.ndarray:
         """(text, item) pairs with enough equal shingle hashes, each counted once a text."""
@@ -103,14 +127,14 @@ class ItemIndex:
         offsets, data = utf8_buffer(pa.array([(t.as_py() or "").lower() for t in texts], texts.type))
         for i, j in pieces(offsets):
             hashes, owner = _hash_shingles(offsets[i:j + 1] - offsets[i], data[offsets[i]:offsets[j]], self.k)
-            row, own = -1, set()
-            for at, item in self.candidates(hashes, owner):
-                if at != row:
-                    row, own = at, shingles(texts[i + int(at)].as_py(), self.k)
-                item_id, wanted = self.items[item]
-                shared = len(wanted & own)
-                if shared >= self.containment * len(wanted):
-                    yield i + int(at), item_id, shared, len(wanted)
+            for at, pairs in groupby(self.candidates(hashes, owner).tolist(), key=lambda pair: pair[0]):
+                items = [item for _, item in pairs]
+                wanted = set().union(*(self.items[item][1] for item in items))
+                own = {run for run in _runs(texts[i + at].as_py(), self.k) if run in wanted}
+                for item in items:
+                    item_id, runs = self.items[item]
+                    if (shared := len(runs & own)) >= self.containment * len(runs):
+                        yield i + at, item_id, shared, len(runs)
 
 
 def _hash_shingles(offsets: np.ndarray, data: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -116,6 +116,20 @@ def test_short_items_are_always_found():
     assert {(row, item) for row, item, *_ in found} >= {(i, i) for i, _ in items}
 
 
+def test_long_items_are_found_in_bounded_memory():
+    import tracemalloc
+    rng = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(50_000)]
+    item = " ".join(rng.choice(words, 30_000))
+    texts = [" ".join(rng.choice(words, 100)) for _ in range(1200)] + ["before " * 5000 + item[:-20_000] + " after" * 40_000]
+    index = decontaminate.ItemIndex([(1, item), (2, texts[3]), (3, " ".join(rng.choice(words, 900)))], 5, 0.8)
+    tracemalloc.start()
+    found = {(row, i) for row, i, *_ in index.matches(pa.array(texts))}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(3, 2), (1200, 1)} and peak < 300 << 20
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark, odd, empty):
     rng = np.random.default_rng(2)
     sizes = spark.createDataFrame([(i, None if i % 5 == 0 else f"s{i % 5}", int(rng.integers(0, 50))) for i in range(3000)],
