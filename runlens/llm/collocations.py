@@ -5,9 +5,9 @@ to the longest phrase length, padded at the end. Only these longest windows are
 ROLLUP over their words then sums them over ever shorter beginnings, which gives the
 occurrences of all phrases of every length at once.
 
-A phrase can't be frequent if a pair of neighbouring words in it isn't. Two counts find the
-frequent words and pairs; filters of fixed size tell every task about them, and windows end
-before a pair that is surely rare. What the filters let through only costs time.
+A phrase can't be frequent if a word, pair or triple in it isn't. Counts of 32-bit hashes find
+the frequent ones; filters of fixed size tell every task about them, and windows end where
+a phrase is surely rare. What the filters let through only costs time.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from runlens.llm.storage import stored
 from runlens.llm.words import lower_ascii, mix, span_hashes, utf8_buffer, word_slices
 
 LONGEST = 5
-# Bits of each filter, 8 MB whatever the corpus. More frequent words or pairs only make it less selective.
+# Words in the runs that are counted for the filters.
+FILTERED = (1, 2, 3)
+# Bits of each filter, 8 MB whatever the corpus. More frequent runs only make it less selective.
 FILTER_BITS = 1 << 26
-# Words or windows that a task gathers before it counts them.
-GATHERED = 1 << 21
+# Hashes, and distinct windows, that a task gathers before it passes on their counts.
+GATHERED, WINDOWS = 1 << 21, 1 << 18
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 32]] = True
@@ -45,10 +47,28 @@ def _frequent(counts: DataFrame, least: int) -> np.ndarray:
 
 
 def _in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(8 * len(bits) - 1)
+    place = (hashes >> np.uint64(32)) & np.uint64(8 * len(bits) - 1)
     return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words in a window."""
+    count = hashes.shape[1] - size + 1
+    runs = hashes[:, :count]
+    for i in range(1, size):
+        runs = mix(runs * _MULTIPLIER + hashes[:, i:i + count])
+    return runs
+
+
+def _kept(hashes: np.ndarray, joined: np.ndarray, filters: list[np.ndarray]) -> np.ndarray:
+    """For each word of a window, whether it and all words before it may be part of a frequent phrase."""
+    kept = joined.copy()
+    for size, bits in enumerate(filters, 1):
+        if size <= hashes.shape[1]:
+            kept[:, size - 1:] &= _in(bits, _runs(hashes, size))
+    return np.logical_and.accumulate(kept, axis=1)
+
+
 class _Words:
     """The words of a batch of (lang, text), slice by slice."""
 
@@ -88,31 +108,28 @@ class _Words:
         return follow[:, :2], follow[:, 2].view(np.uint64) if len(follow) else np.zeros((0, LONGEST), np.uint64), follow[:, 3] == follow[:, 3, :1], follow[:, 4, 0]
 
 
-def _pair(hashes: np.ndarray) -> np.ndarray:
-    """The hash of each word of a window with the next one."""
-    return mix(hashes[..., :-1] * _MULTIPLIER + hashes[..., 1:])
-
-
-def _hash_counts(texts: DataFrame, hashes) -> DataFrame:
-    """(hash, n) of what ``hashes`` finds in the windows, counted in each task first."""
+def _run_counts(texts: DataFrame, size: int, filters: list[np.ndarray]) -> DataFrame:
+    """(hash, n) of the runs of ``size`` words that ``filters`` let through, counted in each task first."""
     def run(batches):
-        gathered, size = [], 0
+        gathered, total = [], 0
 
         def counted():
             found, n = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(n)], ["hash", "n"])
 
         for batch in batches:
             for _, window, joined, _ in _Words(batch).windows():
-                gathered.append(hashes(window, joined))
-                size += len(gathered[-1])
-                if size >= GATHERED:
+                window = window[:, :size]
+                window = window[_kept(window, joined[:, :size], filters)[:, -1]]
+                gathered.append((_runs(window, size)[:, 0] >> np.uint64(32)).astype(np.uint32))
+                total += len(gathered[-1])
+                if total >= GATHERED:
                     yield counted()
-                    gathered, size = [], 0
-        if size:
+                    gathered, total = [], 0
+        if total:
             yield counted()
 
-    return texts.mapInArrow(run, "hash long, n long")
+    return texts.mapInArrow(run, "hash int, n long")
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -123,30 +140,35 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)).cast(pa.string())
 
 
-def longest_windows(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """(lang, w1, ..., n): how often each window occurs, padded with empty words from its end or its first rare pair on."""
+def longest_windows(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """(lang, w1, ..., n): how often each window occurs, padded with empty words from its end or its first rare run on."""
     names = [f"w{i + 1}" for i in range(LONGEST)]
 
     def run(batches):
         for batch in batches:
             found = _Words(batch)
             gathered = []
+
+            def counted():
+                key, n, size, lang, spans = map(np.concatenate, zip(*gathered))
+                _, one, same = np.unique(key, return_index=True, return_inverse=True)
+                n, size, lang, spans = np.bincount(same, n).astype(np.int64), size[one], lang[one], spans[one]
+                columns = [_strings(found.data, *np.where(size > i, spans[:, :, i].T, 0)) for i in range(LONGEST)]
+                return pa.RecordBatch.from_arrays([found.langs.take(pa.array(lang)), *columns, pa.array(n)], ["lang", *names, "n"])
+
             for spans, hashes, joined, lang in found.windows():
-                kept = np.hstack([_in(words, hashes[:, :1]), joined[:, 1:] & _in(pairs, _pair(hashes))])
-                size = np.minimum.accumulate(kept, axis=1).sum(axis=1)
+                size = _kept(hashes, joined, filters).sum(axis=1)
                 # one hash for the words kept, the language alone where there are none
                 key = np.where(size > 0, hashes[:, 0], lang.astype(np.uint64))
                 for i in range(1, LONGEST):
                     key = np.where(size > i, mix(key * _MULTIPLIER + hashes[:, i]), key)
                 _, one, n = np.unique(key, return_index=True, return_counts=True)
                 gathered.append((key[one], n, size[one], lang[one], spans[one]))
-            if not gathered:
-                continue
-            key, n, size, lang, spans = map(np.concatenate, zip(*gathered))
-            _, one, same = np.unique(key, return_index=True, return_inverse=True)
-            n, size, lang, spans = np.bincount(same, n).astype(np.int64), size[one], lang[one], spans[one]
-            columns = [_strings(found.data, *np.where(size > i, spans[:, :, i].T, 0)) for i in range(LONGEST)]
-            yield pa.RecordBatch.from_arrays([found.langs.take(pa.array(lang)), *columns, pa.array(n)], ["lang", *names, "n"])
+                if sum(len(g[0]) for g in gathered) >= WINDOWS:
+                    yield counted()
+                    gathered.clear()
+            if gathered:
+                yield counted()
 
     return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
 
@@ -154,14 +176,11 @@ def longest_windows(texts: DataFrame, words: np.ndarray, pairs: np.ndarray) -> D
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """(lang, size, phrase, n): the words of each language (size 0), and all its phrases of up to five words with ``least`` occurrences."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    words = _frequent(_hash_counts(texts, lambda window, joined: window[:, 0]), least)
-
-    def frequent_pairs(window, joined):
-        return _pair(window[joined[:, 1] & _in(words, window[:, 0]) & _in(words, window[:, 1]), :2])[:, 0]
-
-    pairs = _frequent(_hash_counts(texts, frequent_pairs), least)
+    filters: list[np.ndarray] = []
+    for size in FILTERED:
+        filters.append(_frequent(_run_counts(texts, size, filters), least))
     names = [f"w{i + 1}" for i in range(LONGEST)]
-    windows = stored(longest_windows(texts, words, pairs).groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
+    windows = stored(longest_windows(texts, filters).groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
     size = F.lit(LONGEST) - F.bit_count(F.grouping_id())
     sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), size.cast("int").alias("size"))
     last = F.element_at(F.array(F.lit("-"), *names), F.col("size") + 1)
