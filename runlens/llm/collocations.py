@@ -108,8 +108,8 @@ class _Words:
         return follow[:, :2], follow[:, 2].view(np.uint64) if len(follow) else np.zeros((0, LONGEST), np.uint64), follow[:, 3] == follow[:, 3, :1], follow[:, 4, 0]
 
 
-def _run_counts(texts: DataFrame, size: int, filters: list[np.ndarray]) -> DataFrame:
-    """(hash, n) of the runs of ``size`` words that ``filters`` let through, counted in each task first."""
+def _run_counts(texts: DataFrame, size: int, filters: list[np.ndarray], single: bool = False) -> DataFrame:
+    """(hash, n) of the runs of ``size`` words that ``filters`` let through, or of their ``single`` words, counted in each task first."""
     def run(batches):
         gathered, total = [], 0
 
@@ -121,7 +121,8 @@ def _run_counts(texts: DataFrame, size: int, filters: list[np.ndarray]) -> DataF
             for _, window, joined, _ in _Words(batch).windows():
                 window = window[:, :size]
                 window = window[_kept(window, joined[:, :size], filters)[:, -1]]
-                gathered.append((_runs(window, size)[:, 0] >> np.uint64(32)).astype(np.uint32))
+                found = window.ravel() if single else _runs(window, size)[:, 0]
+                gathered.append((found >> np.uint64(32)).astype(np.uint32))
                 total += len(gathered[-1])
                 if total >= GATHERED:
                     yield counted()
@@ -149,10 +150,14 @@ def longest_windows(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
             found = _Words(batch)
             gathered = []
 
-            def counted():
+            def merge():
                 key, n, size, lang, spans = map(np.concatenate, zip(*gathered))
-                _, one, same = np.unique(key, return_index=True, return_inverse=True)
-                n, size, lang, spans = np.bincount(same, n).astype(np.int64), size[one], lang[one], spans[one]
+                key, one, same = np.unique(key, return_index=True, return_inverse=True)
+                gathered[:] = [(key, np.bincount(same, n).astype(np.int64), size[one], lang[one], spans[one])]
+
+            def counted():
+                merge()
+                _, n, size, lang, spans = gathered.pop()
                 columns = [_strings(found.data, *np.where(size > i, spans[:, :, i].T, 0)) for i in range(LONGEST)]
                 return pa.RecordBatch.from_arrays([found.langs.take(pa.array(lang)), *columns, pa.array(n)], ["lang", *names, "n"])
 
@@ -165,8 +170,9 @@ def longest_windows(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 _, one, n = np.unique(key, return_index=True, return_counts=True)
                 gathered.append((key[one], n, size[one], lang[one], spans[one]))
                 if sum(len(g[0]) for g in gathered) >= WINDOWS:
-                    yield counted()
-                    gathered.clear()
+                    merge()
+                    if len(gathered[0][0]) >= WINDOWS // 2:
+                        yield counted()
             if gathered:
                 yield counted()
 
@@ -179,6 +185,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     filters: list[np.ndarray] = []
     for size in FILTERED:
         filters.append(_frequent(_run_counts(texts, size, filters), least))
+        if size == 2:  # from here on only words that are part of a frequent pair matter
+            filters[0] = _frequent(_run_counts(texts, size, filters, single=True), least)
     names = [f"w{i + 1}" for i in range(LONGEST)]
     windows = stored(longest_windows(texts, filters).groupBy("lang", *names).agg(F.sum("n").alias("n")), "windows")
     size = F.lit(LONGEST) - F.bit_count(F.grouping_id())
