@@ -19,7 +19,7 @@ from runlens.operators import compare as cmp
 from runlens.operators import cube
 from runlens.operators import fingerprint as fp
 from runlens.operators import harvest as hv
-from runlens.operators import audit, failures, history, redact, snapshot, stats
+from runlens.operators import audit, cells, failures, history, production, redact, snapshot, stats
 from runlens.plans.runtime import fresh_folder, spread
 from runlens.sources import archive, catalog, logs
 from runlens.sources.run_archive import RunArchive
@@ -90,6 +90,25 @@ def eligible_history(spark: SparkSession, root: str) -> DataFrame:
                                language="sql", cube="Store Sales")
 
 
+def _eligible(spark: SparkSession, root: str) -> DataFrame:
+    return hv.eligible_history(read_history(spark, root), HARVEST_AS_OF, LOOKBACK_DAYS, min_length=1)
+
+
+def aggregate_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Production queries that each aggregate table serves, and their time with and without it."""
+    return production.aggregate_savings(_eligible(spark, root), read_table(spark, root, "subqueries"))
+
+
+def load_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Users a load test should simulate in each hour of the busiest day, per cube and protocol."""
+    return production.load_profile(_eligible(spark, root))
+
+
+def replay_coverage(spark: SparkSession, root: str, run_a: str = BASELINE_RUN) -> DataFrame:
+    """Production queries that the baseline run replayed or missed, with both speeds."""
+    return production.replay_coverage(_eligible(spark, root), _archive(spark, root, "sql_headers", "xmla_headers"), run_a)
+
+
 # --- run comparison ----------------------------------------------------------------------------
 
 def _archive(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -159,6 +178,11 @@ def response_diff(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run
     return cmp.response_diff(r, run_a, run_b)
 
 
+def changed_cells(spark: SparkSession, root: str, run_a: str = BASELINE_RUN, run_b: str = CANDIDATE_RUN) -> DataFrame:
+    """Cells of the XMLA responses whose values changed between the two runs, and by how much."""
+    return cells.changed_cells(read_table(spark, root, "xmla_responses"), run_a, run_b)
+
+
 def join_headers_details(spark: SparkSession, root: str) -> DataFrame:
     """The joined SQL archive view: headers with their result rows, executions without rows kept."""
     h, d = _archive(spark, root, "sql_headers", "sql_details")

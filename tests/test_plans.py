@@ -20,6 +20,8 @@ BOUNDED_SINGLE_PARTITION = {"top_latency_changes", "hierarchize_cells", "members
 # Jobs that write or stream before returning; their plans are checked through the operators they use.
 WRITING = {"harvest_workload", "regression_suite", "harvest_workload_long_texts", "archive_sql_log", "archive_xmla_log",
            "compare_logged_runs", "archive_run_logs", "compare_archived_runs", "snapshot_catalog_results", "archive_log_stream", "live_counters"}
+# Reading XML strictly takes a parser, which runs in Python over Arrow batches.
+PARSES_XML = {"changed_cells"}
 
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -45,7 +47,7 @@ def unbounded_single_partition(plan: str) -> bool:
 def test_plan_shape(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert name in PARSES_XML or ("EvalPython" not in plan and "PythonUDF" not in plan)
     if name not in BOUNDED_SINGLE_PARTITION:
         assert not unbounded_single_partition(plan), name
 
