@@ -132,3 +132,17 @@ def test_deep_and_unclosed_pages_are_read():
         nodes.read(page)
     nodes.features()
     assert "deep" in nodes.texts and "in body" in nodes.texts
+
+
+def test_a_page_is_judged_the_same_whatever_its_size_and_company():
+    style = f" style='{'x' * 300}'"
+    assert main_text._name_votes("div", " class=story" + style) == main_text._name_votes("div", " class=story") == (1, 0)
+    assert main_text._name_votes("div", " class=sidebar" + style) == main_text._name_votes("div", " class=sidebar") == (0, 1)
+    # made-up pages
+    pages = [_page(f"<div class=story{style}><p>One, two.</div>"), "<div class=story>" * 150 + "deep", _page("<p>Three."), ""]
+    together, apart = main_text.Nodes(), []
+    for page in pages:
+        together.read(page)
+        apart.append(main_text.Nodes())
+        apart[-1].read(page)
+    np.testing.assert_array_equal(together.features(), np.concatenate([nodes.features() for nodes in apart]))
