@@ -91,3 +91,10 @@ def test_line_with_very_many_pairs_is_parsed(spark):
     lines = spark.createDataFrame([("f", 1, line), ("f", 2, line[:-2])], "log_file string, line_no long, line string")
     got = logs.parse_run_log(lines).orderBy("line_no").collect()
     assert [(r.kind, r.parse_error) for r in got] == [("marker", False), (None, True)]
+
+
+def test_pairs_of_one_hash_are_written_by_many_tasks(spark):
+    rows = spark.range(0, 8_000, 1, 1).select(F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("run_id"), F.lit("h").alias("query_hash"),
+                                              F.lit("q").alias("query_name"), F.when(F.col("id") % 2 == 0, "FAILED").otherwise("SUCCEEDED").alias("status"))
+    pairs = compare.status_diff(rows, "a", "b").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in pairs) == 4_000 ** 2 and max(r["count"] for r in pairs) < 2_000_000
