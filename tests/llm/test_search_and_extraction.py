@@ -90,6 +90,33 @@ def test_collocations_equal_counting_every_phrase(spark, docs, monkeypatch, filt
     assert collocations.collocations(spark.createDataFrame([], docs.schema)).count() == 0
 
 
+def test_windows_take_little_memory_beside_the_texts():
+    import tracemalloc
+    import pyarrow as pa
+    rng = np.random.default_rng(3)
+    text = " ".join(f"W{k}" for k in rng.integers(0, 4000, 200_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 40, "text": [text] * 40})
+    words = sum(len(lang) for *_, lang in collocations._Words(batch.slice(0, 1)).windows())  # also fills lasting tables
+    tracemalloc.start()
+    assert sum(len(lang) for *_, lang in collocations._Words(batch).windows()) == 40 * words == 8_000_000
+    assert tracemalloc.get_traced_memory()[1] < batch.nbytes
+    tracemalloc.stop()
+
+
+def test_a_task_passes_on_each_window_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 300, 1, 6).selectExpr("'en' AS lang", "'One  two\tthree. Four' AS text")
+    spark.conf.set(name, 10)
+    try:
+        got = sorted(tuple(r) for r in collocations.longest_windows(texts.coalesce(1), []).collect())
+    finally:
+        spark.conf.set(name, before)
+    assert got == [("en", "four", 300), ("en", "one two three", 300), ("en", "three", 300), ("en", "two three", 300)]
+    collocations.phrase_counts(texts, 100)
+    assert spark.conf.get(name) == before
+
+
 def _page(text: str) -> str:
     return ("<html><head><title>t</title><script>if (a<b) '</p>'</script><style>p{}</style></head><body><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>"
             f"<div class='cookie-notice'>We use cookies.</div><div id=main-content>{text}</div><aside class=sidebar><p>Read more of this here.</p></aside>"
