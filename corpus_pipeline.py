@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import decontaminate, jobs, mixing, quality, simhash
-from runlens.llm.storage import stored
+from runlens.llm.storage import small_batches, stored
 from runlens.sources.tables import read_table
 
 # Documents at least this likely to be good stay; the bar for calling one good is higher.
@@ -55,6 +55,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_table(spark, root, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from runlens.llm import (chat, decontaminate, jobs, mixing, pii, quality, sharding, simhash, sketches, token_codes,
+from runlens.llm import (chat, decontaminate, jobs, mixing, pii, quality, sharding, simhash, sketches, storage, token_codes,
                          toxicity, training)
 from runlens.llm.components import connected_components
 
@@ -130,6 +131,29 @@ def test_long_items_are_found_in_bounded_memory():
     assert found == {(3, 2), (1200, 1)} and peak < 300 << 20
 
 
+def test_texts_are_scored_and_searched_in_little_memory():
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(f"w{k}" for k in row) for row in rng.integers(0, 9000, (400, 1500))])
+    net, index = quality.ByteConvNet(), decontaminate.ItemIndex([(1, texts[7].as_py()[:2000]), (2, "w1 w2 w3 w4 w5 w6")], 5, 0.8)
+    list(index.matches(texts[:1]))  # fills lasting tables
+    for work in (lambda: len(net.scores(texts)) == 400, lambda: [m[:2] for m in index.matches(texts)] == [(7, 1)]):
+        tracemalloc.start()
+        assert work()
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+        tracemalloc.stop()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = spark.range(0, 3000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long")
+    with storage.small_batches(spark):
+        assert [r.n for r in sizes.collect()] == [1000] * 3
+    assert spark.conf.get(name) == before
+    batch = pa.RecordBatch.from_pydict({"n": range(2500)})
+    assert [len(b) for b in storage.cut_batches([batch, batch[:0]])] == [1000, 1000, 500]
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark, odd, empty):
     rng = np.random.default_rng(2)
     sizes = spark.createDataFrame([(i, None if i % 5 == 0 else f"s{i % 5}", int(rng.integers(0, 50))) for i in range(3000)],
