@@ -197,6 +197,33 @@ def test_token_files_round_trip(spark, odd, empty, tokenizer):
     assert token_codes.read_token_files(spark, out + "-none").count() == 0
 
 
+def test_new_words_cost_the_same_however_many_are_known(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+    plain, rng = Tokenizer.from_file(tokenizer), np.random.default_rng(5)
+    # words made up for the test, some with marks, accents, digits or control strings
+    more = ["", "", "", "$$$", ",", ".&&", "'", "'s!", "é", "ß?", "7", "_", "<|", "<|endoftext|>", "\x1c.", "…!"]
+    texts = [" ".join("".join(chr(c) for c in rng.choice([*range(97, 123), 65, 233], 5)) + more[rng.integers(len(more))]
+                      for _ in range(400)) for _ in range(200)]
+
+    def check(encoder, texts):
+        for i in range(0, len(texts), 10):
+            for text, ids in zip(texts[i:i + 10], encoder.encode(texts[i:i + 10]), strict=True):
+                assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+    encoder = token_codes.TextEncoder(tokenizer)
+    tables = {id(encoder.hashes): encoder.hashes}
+    for i in range(0, len(texts), 10):
+        check(encoder, texts[i:i + 10])
+        tables[id(encoder.hashes)] = encoder.hashes
+    assert len(tables) <= 3  # the memory is rebuilt when it grows by a multiple, not for each group
+    assert encoder.n_words > 50_000
+    check(encoder, texts[:20])
+    monkeypatch.setattr(token_codes, "REMEMBERED_IDS", 20_000)
+    full = token_codes.TextEncoder(tokenizer)
+    check(full, texts[:40] + texts[:20])
+    assert 0 < full.n_ids <= 20_000
+
+
 def test_any_token_is_read_alone():
     rng = np.random.default_rng(4)
     for n in (1, 511, 512, 5000):
